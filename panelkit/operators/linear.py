@@ -26,34 +26,55 @@ def soft_threshold(x: float, a: float) -> float:
     return np.sign(x) * max(abs(x) - a, 0.0)
 
 
-def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-12,
-             max_iter: int = 100_000, w0: np.ndarray | None = None) -> np.ndarray:
+def duality_gap(C: np.ndarray, c: np.ndarray, var_y: float, w: np.ndarray,
+                alpha: float) -> float:
+    """Primal minus dual objective of the Lasso in covariance form (never negative)."""
+    cw = float(c @ w)
+    wcw = float(w @ C @ w)
+    resid = max(var_y - 2.0 * cw + wcw, 0.0)
+    primal = 0.5 * resid + alpha * float(np.sum(np.abs(w)))
+    peak = float(np.max(np.abs(c - C @ w))) if len(w) else 0.0
+    s = min(1.0, alpha / peak) if peak > 0 else 1.0
+    dual = s * (var_y - cw) - 0.5 * s * s * resid
+    return primal - dual
+
+
+def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-10,
+             max_iter: int = 100_000, w0: np.ndarray | None = None,
+             var_y: float | None = None) -> np.ndarray:
     """Minimise 1/2 w'Cw - c'w + alpha |w|_1 by cyclic coordinate descent.
 
     C is the feature covariance and c the feature-label covariance; the minimiser
-    is the Lasso solution with a free intercept. Stops when no coordinate moves
-    by more than `tol` relative to the largest coefficient.
+    is the Lasso solution with a free intercept. With the label variance `var_y`
+    the descent stops once the duality gap is at most `tol * var_y`, a bound on
+    the distance to the optimal objective; otherwise when no coordinate moves by
+    more than `tol` relative to the largest coefficient.
     """
     p = len(c)
     w = np.zeros(p) if w0 is None else w0.copy()
     diag = np.diag(C).copy()
+    cols = [C[:, j].copy() for j in range(p)]
     grad = c - C @ w  # c - Cw, kept current
-    for _ in range(max_iter):
+    for sweep in range(max_iter):
         biggest = 0.0
         for j in range(p):
             if diag[j] <= 0:
                 if w[j] != 0:
-                    grad += C[:, j] * w[j]
+                    grad += cols[j] * w[j]
                     w[j] = 0.0
                 continue
             rho = grad[j] + diag[j] * w[j]
             new = soft_threshold(rho, alpha) / diag[j]
             delta = new - w[j]
             if delta != 0.0:
-                grad -= C[:, j] * delta
+                grad -= cols[j] * delta
                 w[j] = new
                 biggest = max(biggest, abs(delta))
-        if biggest <= tol * max(1.0, np.max(np.abs(w))):
+        if var_y is not None:
+            if biggest == 0.0 or (sweep % 5 == 4
+                                  and duality_gap(C, c, var_y, w, alpha) <= tol * var_y):
+                break
+        elif biggest <= tol * max(1.0, np.max(np.abs(w))):
             break
     return w
 
@@ -72,7 +93,7 @@ def mean_squared_error(stats: GramStats, w: np.ndarray, b: float) -> float:
     return max(sse, 0.0) / stats.n
 
 
-def solve_standardized(stats: GramStats, alpha: float, tol: float = 1e-12,
+def solve_standardized(stats: GramStats, alpha: float, tol: float = 1e-10,
                        scales: np.ndarray | None = None, centers: np.ndarray | None = None,
                        w0: np.ndarray | None = None):
     """Lasso on features standardised by `centers`/`scales` (default: from stats).
@@ -87,7 +108,8 @@ def solve_standardized(stats: GramStats, alpha: float, tol: float = 1e-12,
         scales = np.where(sd > 0, sd, 1.0)
     C = cov / np.outer(scales, scales)
     c = stats.cov_y() / scales
-    w = lasso_cd(C, c, alpha, tol=tol, w0=w0)
+    var_y = max(stats.syy / stats.n - (stats.sy / stats.n) ** 2, 0.0)
+    w = lasso_cd(C, c, alpha, tol=tol, w0=w0, var_y=var_y)
     mean_std = (stats.mean() - centers) / scales
     intercept = stats.ymean() - float(w @ mean_std)
     return w, intercept, centers, scales
@@ -114,7 +136,7 @@ def lasso_pipeline(features: Sequence[str], fills, centers, scales, weights, int
 
 
 def fit_scaled_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float = 1.0,
-                     tol: float = 1e-12) -> PipelineModel:
+                     tol: float = 1e-10) -> PipelineModel:
     """Median fill, standard scaling and Lasso, all fitted on `df`.
 
     Three aggregates in total: medians, then (with the medians as pilot centres)
@@ -142,7 +164,7 @@ def prediction_of(model: PipelineModel) -> Column:
 
 
 def fold_complement_fits(df: DataFrame, features: Sequence[str], label: str, fold_col: str,
-                         folds: Sequence[int], alpha: float = 1.0, tol: float = 1e-12
+                         folds: Sequence[int], alpha: float = 1.0, tol: float = 1e-10
                          ) -> dict[int, PipelineModel]:
     """For each fold f, the scaled Lasso fitted on the rows of all other folds.
 

@@ -38,7 +38,7 @@ def kth_smallest(df: DataFrame, col: str, k: int) -> int:
     while hi - lo > 1:
         width_bits = max(0, (hi - lo - 1).bit_length() - _HIST_BUCKETS_LOG2)
         v = F.col(col)
-        counts = (df.where((v >= F.lit(lo)) & (v < F.lit(hi)))
+        counts = (df.where((v >= F.lit(lo)) & (v <= F.lit(hi - 1)))
                     .groupBy(F.shiftright(v - F.lit(lo), width_bits).alias("b"))
                     .count().collect())
         running = before

@@ -49,52 +49,97 @@ def pearson(n, sa, sb, saa, sbb, sab, ca=0.0, cb=0.0):
     if _zero_var(va, ca) or _zero_var(vb, cb):
         return None
     r = (sab / n - (sa / n) * (sb / n)) / math.sqrt(va * vb)
-    return max(-1.0, min(1.0, r))
+    return float(max(-1.0, min(1.0, r)))
+
+
+def moment_matrices(df: DataFrame, cols: Sequence[Column], centres: Sequence[float],
+                    group: Column | None = None, masks: bool = True) -> dict:
+    """Per group, cross-product matrices of centred columns, summed over all rows.
+
+    With D the centred values (nulls as 0) and M the non-null indicators, each
+    task multiplies its Arrow batches with NumPy into n, D'1, D'D and, with
+    `masks`, M'M, D'M and (D*D)'M; a grouped sum of the matrix entries then adds
+    the partials of all tasks. Only one set of p x p matrices per group reaches
+    the Spark driver, whatever the row count, and each task's work is a few
+    matrix products rather than thousands of aggregate expressions.
+    Returns {group value: {"n", "s", "dd", "mm", "dm", "d2m"}} (group None = all rows).
+    """
+    import pandas as pd
+
+    p = len(cols)
+    centres = [float(c) for c in centres]
+    g = (group.cast("long") if group is not None else F.lit(None).cast("long")).alias("_g")
+    data = df.select(g, *[c.cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
+    names = ["dd", "mm", "dm", "d2m"] if masks else ["dd"]
+
+    def partials(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for gv, part in (pdf.groupby("_g", dropna=False) if len(pdf) else []):
+                raw = part[[f"_c{i}" for i in range(p)]].to_numpy(dtype="float64")
+                present = ~np.isnan(raw)
+                d = np.where(present, raw - np.asarray(centres), 0.0)
+                key = None if pd.isna(gv) else int(gv)
+                st = acc.setdefault(key, {"n": 0.0, "s": np.zeros(p),
+                                          **{k: np.zeros((p, p)) for k in names}})
+                st["n"] += len(raw)
+                st["s"] += d.sum(axis=0)
+                st["dd"] += d.T @ d
+                if masks:
+                    m = present.astype("float64")
+                    st["mm"] += m.T @ m
+                    st["dm"] += d.T @ m
+                    st["d2m"] += (d * d).T @ m
+        rows = []
+        for key, st in acc.items():
+            rows.append((key, "n", 0, 0, st["n"]))
+            rows += [(key, "s", i, 0, float(v)) for i, v in enumerate(st["s"])]
+            for k in names:
+                ii, jj = np.nonzero(st[k] != 0)
+                rows += [(key, k, int(i), int(j), float(st[k][i, j])) for i, j in zip(ii, jj)]
+        if rows:
+            yield pd.DataFrame(rows, columns=["g", "stat", "i", "j", "v"])
+
+    schema = "g long, stat string, i int, j int, v double"
+    summed = (data.mapInPandas(partials, schema)
+                  .groupBy("g", "stat", "i", "j").agg(F.sum("v").alias("v")).collect())
+    out: dict = {}
+    for r in summed:
+        st = out.setdefault(r["g"], {"n": 0.0, "s": np.zeros(p),
+                                     **{k: np.zeros((p, p)) for k in names}})
+        if r["stat"] == "n":
+            st["n"] = r["v"]
+        elif r["stat"] == "s":
+            st["s"][r["i"]] = r["v"]
+        else:
+            st[r["stat"]][r["i"], r["j"]] = r["v"]
+    return out
 
 
 def pairwise_correlations(df: DataFrame, cols: Sequence[str],
                           pairs: Sequence[tuple[int, int]] | None = None) -> dict:
     """Pearson r and n over pairwise-complete rows for column index pairs.
 
-    Pairs of columns without nulls share one set of sums; a pair involving a
-    column with nulls gets sums masked to the rows where both are present.
-    Returns {(i, j): (r, n)}.
+    One cheap aggregate gives pilot centres (the means); one pass of moment
+    matrices gives, for every pair at once, the count and sums over the rows
+    where both are present. Returns {(i, j): (r, n)}.
     """
     cols = list(cols)
     p = len(cols)
     if pairs is None:
         pairs = [(i, j) for i in range(p) for j in range(i + 1, p)]
-    summary = column_summary(df, cols)
-    rows = summary["rows"]
-    centre = summary["mean"]
-    nullable = [summary["count"][i] < rows for i in range(p)]
-    d = [qcol(c).cast("double") - F.lit(centre[i]) for i, c in enumerate(cols)]
-
-    aggs: dict[str, Column] = {"n": F.count(F.lit(1))}
-    for i in range(p):
-        aggs[f"s{i}"] = F.sum(d[i])
-        aggs[f"q{i}"] = F.sum(d[i] * d[i])
-    for i, j in pairs:
-        aggs[f"x{i}_{j}"] = F.sum(d[i] * d[j])
-        if nullable[i] or nullable[j]:
-            both = qcol(cols[i]).isNotNull() & qcol(cols[j]).isNotNull()
-            aggs[f"n{i}_{j}"] = F.count_if(both)
-            aggs[f"a{i}_{j}"] = F.sum(F.when(both, d[i]))
-            aggs[f"b{i}_{j}"] = F.sum(F.when(both, d[j]))
-            aggs[f"aa{i}_{j}"] = F.sum(F.when(both, d[i] * d[i]))
-            aggs[f"bb{i}_{j}"] = F.sum(F.when(both, d[j] * d[j]))
-    row = df.agg(*[v.alias(k) for k, v in aggs.items()]).collect()[0].asDict()
-
+    centre = column_summary(df, cols)["mean"]
+    mats = moment_matrices(df, [qcol(c) for c in cols], centre).get(None)
     out = {}
     for i, j in pairs:
-        if nullable[i] or nullable[j]:
-            n = row[f"n{i}_{j}"]
-            stats = (row[f"a{i}_{j}"], row[f"b{i}_{j}"], row[f"aa{i}_{j}"], row[f"bb{i}_{j}"])
-        else:
-            n = row["n"]
-            stats = (row[f"s{i}"], row[f"s{j}"], row[f"q{i}"], row[f"q{j}"])
-        r = pearson(n, *stats, row[f"x{i}_{j}"], centre[i], centre[j]) if n else None
-        out[(i, j)] = (r, int(n or 0))
+        if mats is None:
+            out[(i, j)] = (None, 0)
+            continue
+        n = mats["mm"][i, j]
+        sa, sb = mats["dm"][i, j], mats["dm"][j, i]
+        saa, sbb = mats["d2m"][i, j], mats["d2m"][j, i]
+        r = pearson(n, sa, sb, saa, sbb, mats["dd"][i, j], centre[i], centre[j]) if n else None
+        out[(i, j)] = (r, int(round(n)))
     return out
 
 
@@ -120,7 +165,7 @@ def f_score(r: float | None, n: int) -> float | None:
         return None
     if abs(r) >= 1.0:
         return math.inf
-    return r * r / (1.0 - r * r) * (n - 2)
+    return float(r * r / (1.0 - r * r) * (n - 2))
 
 
 @dataclass
@@ -157,33 +202,21 @@ class GramStats:
 def gram_by_group(df: DataFrame, features: Sequence[Column], label: Column,
                   centres: Sequence[float], label_centre: float,
                   group: Column | None = None) -> dict:
-    """Cross-product sums of features and label per group, in one aggregate.
+    """Cross-product sums of features and label per group, in one pass.
 
     Rows with a null label are skipped; null features count as the centre.
     Returns {group value: GramStats}; the whole table is group None.
     """
     p = len(features)
-    d = [F.coalesce(f.cast("double") - F.lit(c), F.lit(0.0)) for f, c in zip(features, centres)]
-    y = label.cast("double") - F.lit(label_centre)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
-    for i in range(p):
-        aggs += [F.sum(d[i]).alias(f"s{i}"), F.sum(d[i] * y).alias(f"y{i}")]
-        for j in range(i, p):
-            aggs.append(F.sum(d[i] * d[j]).alias(f"x{i}_{j}"))
     base = df.where(label.isNotNull())
-    if group is None:
-        rows = [(None, base.agg(*aggs).collect()[0])]
-    else:
-        rows = [(r["_g"], r) for r in base.groupBy(group.alias("_g")).agg(*aggs).collect()]
+    mats = moment_matrices(base, [*features, label], [*centres, label_centre], group,
+                           masks=False)
     out = {}
-    for g, r in rows:
-        sxx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                sxx[i, j] = sxx[j, i] = r[f"x{i}_{j}"] or 0.0
-        out[g] = GramStats(float(r["n"]), np.array([r[f"s{i}"] or 0.0 for i in range(p)]),
-                           r["sy"] or 0.0, sxx, np.array([r[f"y{i}"] or 0.0 for i in range(p)]),
-                           r["syy"] or 0.0, np.asarray(centres, dtype=float), label_centre)
+    for g, st in mats.items():
+        dd, s = st["dd"], st["s"]
+        out[g] = GramStats(float(st["n"]), s[:p].copy(), float(s[p]), dd[:p, :p].copy(),
+                           dd[:p, p].copy(), float(dd[p, p]),
+                           np.asarray(centres, dtype=float), label_centre)
     return out
 
 
@@ -223,3 +256,28 @@ def label_summary(df: DataFrame, label: str = "target") -> DataFrame:
                   F.try_divide(F.lit(100.0) * F.count_if(y == 0), n).alias("pct_zero"),
                   F.avg(y).alias("mean"), F.stddev_samp(y).alias("stddev"))
 
+
+
+def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw per-patient line list."""
+    from panelkit.sources.tables import read_table
+    return profile_columns(read_table(spark, data_dir, "case_line_list"))
+
+
+# The raw line list's columns, all text, so each profile row has type 'string'.
+LINE_LIST_COLUMNS = [
+    "patient_number", "state_patient_number", "date_announced", "estimated_onset_date",
+    "age_bracket", "gender", "detected_city", "detected_district", "detected_state",
+    "state_code", "current_status", "notes", "contracted_from_which_patient_suspected",
+    "nationality", "type_of_transmission", "status_change_date", "source_1", "source_2",
+    "backup_notes", "extra",
+]
+
+PROFILE_COLUMNS_SQL = f"""
+SELECT column_name, 'string' AS data_type, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value = '') AS empty_strings
+FROM case_line_list
+UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(LINE_LIST_COLUMNS)}))
+GROUP BY column_name
+"""

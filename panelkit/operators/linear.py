@@ -39,9 +39,40 @@ def duality_gap(C: np.ndarray, c: np.ndarray, var_y: float, w: np.ndarray,
     return primal - dual
 
 
+def _active_set_solution(C: np.ndarray, c: np.ndarray, alpha: float, w: np.ndarray
+                         ) -> np.ndarray | None:
+    """The exact minimiser for the support and signs of `w`, if they are optimal.
+
+    On the support A with signs s the optimality conditions are linear:
+    C_AA w_A = c_A - alpha s_A. The solution is returned when its signs agree
+    with s and every coordinate off the support satisfies |c_j - C_jA w_A| <= alpha;
+    otherwise None, and descent continues.
+    """
+    support = np.nonzero(w)[0]
+    if len(support) == 0:
+        return np.zeros_like(w) if np.max(np.abs(c), initial=0.0) <= alpha else None
+    signs = np.sign(w[support])
+    block = C[np.ix_(support, support)]
+    try:
+        solved = np.linalg.solve(block, c[support] - alpha * signs)
+    except np.linalg.LinAlgError:
+        return None
+    if np.any(np.sign(solved) != signs):
+        return None
+    out = np.zeros_like(w)
+    out[support] = solved
+    resid = c - C @ out
+    slack = alpha * (1.0 + 1e-9) + 1e-12 * max(1.0, float(np.max(np.abs(c))))
+    off = np.ones(len(w), dtype=bool)
+    off[support] = False
+    if np.any(np.abs(resid[off]) > slack):
+        return None
+    return out
+
+
 def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-10,
              max_iter: int = 100_000, w0: np.ndarray | None = None,
-             var_y: float | None = None) -> np.ndarray:
+             var_y: float | None = None, polish: bool = True) -> np.ndarray:
     """Minimise 1/2 w'Cw - c'w + alpha |w|_1 by cyclic coordinate descent.
 
     C is the feature covariance and c the feature-label covariance; the minimiser
@@ -54,8 +85,15 @@ def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-10,
     w = np.zeros(p) if w0 is None else w0.copy()
     diag = np.diag(C).copy()
     cols = [C[:, j].copy() for j in range(p)]
+    exact = _active_set_solution(C, c, alpha, w) if polish else None
+    if exact is not None:
+        return exact
     grad = c - C @ w  # c - Cw, kept current
     for sweep in range(max_iter):
+        if sweep % 10 == 9:
+            exact = _active_set_solution(C, c, alpha, w)
+            if exact is not None:
+                return exact
         biggest = 0.0
         for j in range(p):
             if diag[j] <= 0:
@@ -79,6 +117,73 @@ def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-10,
     return w
 
 
+def lasso_path(C: np.ndarray, c: np.ndarray, alphas: Sequence[float],
+               var_y: float | None = None) -> list[np.ndarray]:
+    """Exact Lasso solutions of 1/2 w'Cw - c'w + alpha |w|_1 for every alpha.
+
+    Follows the piecewise-linear solution path from the largest penalty down
+    (the homotopy of Osborne, Presnell and Turlach 2000; LARS-Lasso of Efron et
+    al. 2004): between breakpoints the active coefficients move along
+    C_AA^-1 s_A, and a breakpoint is where a coefficient reaches zero or an
+    inactive correlation reaches the penalty. Each result is checked against the
+    optimality conditions and finished by coordinate descent if it falls short.
+    """
+    p = len(c)
+    usable = np.diag(C) > 0
+    order = sorted(range(len(alphas)), key=lambda i: -alphas[i])
+    out: list[np.ndarray | None] = [None] * len(alphas)
+    w = np.zeros(p)
+    active: list[int] = []
+    current = float(np.max(np.abs(np.where(usable, c, 0.0)), initial=0.0))
+    for i in order:
+        target = float(alphas[i])
+        steps = 0
+        while current > target and steps < 20 * (p + 1):
+            steps += 1
+            if not active:
+                j = int(np.argmax(np.where(usable, np.abs(c), -1.0)))
+                if not usable[j] or abs(c[j]) <= target:
+                    current = target
+                    break
+                active = [j]
+                current = abs(c[j])
+                continue
+            idx = np.array(active)
+            resid = c - C @ w
+            signs = np.sign(np.where(w[idx] != 0, w[idx], resid[idx]))
+            d = np.linalg.lstsq(C[np.ix_(idx, idx)], signs, rcond=None)[0]
+            a = C[:, idx] @ d
+            gamma = current - target
+            event, kind = None, None
+            for k, j in enumerate(idx):
+                if w[j] != 0 and d[k] != 0:
+                    g = -w[j] / d[k]
+                    if 1e-15 < g < gamma:
+                        gamma, event, kind = g, j, "leave"
+            for j in range(p):
+                if j in active or not usable[j]:
+                    continue
+                for g in ((current - resid[j]) / (1.0 - a[j]) if a[j] != 1.0 else np.inf,
+                          (current + resid[j]) / (1.0 + a[j]) if a[j] != -1.0 else np.inf):
+                    if 1e-15 < g < gamma:
+                        gamma, event, kind = g, j, "join"
+            w[idx] = w[idx] + gamma * d
+            current -= gamma
+            if kind == "leave":
+                w[event] = 0.0
+                active.remove(event)
+            elif kind == "join":
+                active.append(event)
+        current = min(current, target)
+        exact = _active_set_solution(C, c, target, w)
+        if exact is None:
+            exact = lasso_cd(C, c, target, w0=w, var_y=var_y, polish=False)
+        w = exact
+        active = [j for j in range(p) if w[j] != 0]
+        out[i] = w.copy()
+    return out
+
+
 def lasso_objective(stats: GramStats, w: np.ndarray, b: float, alpha: float) -> float:
     """SSE / 2n + alpha |w|_1 computed from the sums."""
     return mean_squared_error(stats, w, b) / 2.0 + alpha * float(np.sum(np.abs(w)))
@@ -109,7 +214,7 @@ def solve_standardized(stats: GramStats, alpha: float, tol: float = 1e-10,
     C = cov / np.outer(scales, scales)
     c = stats.cov_y() / scales
     var_y = max(stats.syy / stats.n - (stats.sy / stats.n) ** 2, 0.0)
-    w = lasso_cd(C, c, alpha, tol=tol, w0=w0, var_y=var_y)
+    w = lasso_path(C, c, [alpha], var_y=var_y)[0]
     mean_std = (stats.mean() - centers) / scales
     intercept = stats.ymean() - float(w @ mean_std)
     return w, intercept, centers, scales

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from panelkit.operators import evaluate, splits
-from panelkit.operators.linear import (fit_scaled_lasso, fold_complement_fits, lasso_cd,
+from panelkit.operators.linear import (fit_scaled_lasso, fold_complement_fits, lasso_path,
                                        mean_squared_error, pipeline_parts, predict_by_fold,
                                        prediction_of)
 from panelkit.operators.stages import MedianImputer, StandardScaler, composed_prediction
@@ -128,9 +128,9 @@ def lasso_path_scores(df: DataFrame, features: Sequence[str], label: str, fold_c
         train, test = total - per_fold[f], per_fold[f]
         C, c = train.cov(), train.cov_y()
         var_y = max(train.syy / train.n - (train.sy / train.n) ** 2, 0.0)
-        w = np.zeros(len(features))
+        path = lasso_path(C, c, [float(a) for a in alphas], var_y=var_y)
         for i in order:
-            w = lasso_cd(C, c, float(alphas[i]), w0=w, var_y=var_y)
+            w = path[i]
             b = train.ymean() - float(w @ train.mean())
             mse[i] += mean_squared_error(test, w, b) / len(folds)
     return [float(a) for a in alphas], mse

@@ -158,3 +158,22 @@ def test_durbin_watson_spans_key_boundaries(spark):
     m2 = np.mean((e - e.mean()) ** 2)
     assert r.skew == pytest.approx(np.mean((e - e.mean()) ** 3) / m2 ** 1.5, rel=1e-6)
     assert r.kurtosis == pytest.approx(np.mean((e - e.mean()) ** 4) / m2 ** 2, rel=1e-6)
+
+
+def test_homotopy_path_matches_long_coordinate_descent():
+    from panelkit.operators.linear import lasso_path
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(400, 3))
+    X = np.hstack([base, base @ rng.normal(size=(3, 4)) + 0.01 * rng.normal(size=(400, 4))])
+    y = X @ rng.normal(size=7) + rng.normal(size=400)
+    Xc, yc = X - X.mean(0), y - y.mean()
+    C, c = Xc.T @ Xc / 400, Xc.T @ yc / 400
+    alphas = list(np.logspace(-4, 1, 30))
+    path = lasso_path(C, c, alphas, var_y=float(yc @ yc / 400))
+
+    def objective(w, a):
+        return 0.5 * w @ C @ w - c @ w + a * np.abs(w).sum()
+
+    for a, w in zip(alphas, path):
+        slow = lasso_cd(C, c, a, tol=1e-14, var_y=float(yc @ yc / 400), polish=False)
+        assert objective(w, a) <= objective(slow, a) + 1e-9 * max(1.0, abs(objective(slow, a)))

@@ -177,3 +177,35 @@ def test_homotopy_path_matches_long_coordinate_descent():
     for a, w in zip(alphas, path):
         slow = lasso_cd(C, c, a, tol=1e-14, var_y=float(yc @ yc / 400), polish=False)
         assert objective(w, a) <= objective(slow, a) + 1e-9 * max(1.0, abs(objective(slow, a)))
+
+
+def test_tree_shap_equals_brute_force_shapley_values():
+    from itertools import combinations
+
+    from panelkit.operators.boosting import Tree, expected_value, tree_shap_row
+    tree = Tree(feature={0: 0, 1: 1, 2: 2}, bin={0: 0, 1: 0, 2: 0},
+                threshold={0: 0.5, 1: 1.0, 2: -1.0},
+                value={3: 1.0, 4: 3.0, 5: -2.0, 6: 5.0},
+                cover={0: 100.0, 1: 60.0, 2: 40.0, 3: 45.0, 4: 15.0, 5: 10.0, 6: 30.0})
+
+    def conditional(x, known, n=0):
+        if n in tree.value:
+            return tree.value[n]
+        f, left, right = tree.feature[n], 2 * n + 1, 2 * n + 2
+        if f in known:
+            return conditional(x, known, right if x[f] >= tree.threshold[n] else left)
+        return (tree.cover[left] * conditional(x, known, left)
+                + tree.cover[right] * conditional(x, known, right)) / tree.cover[n]
+
+    x = np.array([0.7, 2.0, -3.0])
+    phi = np.zeros(3)
+    tree_shap_row(x, tree, phi)
+    for i in range(3):
+        others = [j for j in range(3) if j != i]
+        exact = 0.0
+        for size in range(3):
+            for subset in combinations(others, size):
+                weight = math.factorial(size) * math.factorial(2 - size) / math.factorial(3)
+                exact += weight * (conditional(x, set(subset) | {i}) - conditional(x, set(subset)))
+        assert phi[i] == pytest.approx(exact, abs=1e-12)
+    assert phi.sum() + expected_value(0.0, [tree]) == pytest.approx(conditional(x, {0, 1, 2}))

@@ -330,3 +330,39 @@ def filter_features(importance: DataFrame, keywords: Sequence[str] = IMPORTANCE_
 
 def filter_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_features(shap_importance_job(spark, data_dir))
+
+
+KERNEL_SHAP_ROWS = 100
+
+
+def linear_predictor(model: PipelineModel):
+    """NumPy prediction function of a fitted fill -> scale -> linear pipeline."""
+    _, fills, centers, scales, weights, intercept = pipeline_parts(model)
+    fills = np.array([0.0 if v is None or v != v else v for v in fills])
+    centers, scales = np.array(centers), np.array(scales)
+    weights = np.array(weights)
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        filled = np.where(np.isnan(x), fills, x)
+        return intercept + ((filled - centers) / scales) @ weights
+    return predict
+
+
+def kernel_shap_job(spark: SparkSession, data_dir: str, n_rows: int = KERNEL_SHAP_ROWS
+                    ) -> DataFrame:
+    """Kernel SHAP of the Lasso on a seeded sample of rows, which is also the background."""
+    from panelkit.operators.explain import kernel_shap
+    from panelkit.operators.relational import sample_rows
+    tt = training_table_job(spark, data_dir)
+    feats = feature_columns(tt)
+    picked = tt.join(sample_rows(tt.select(*KEYS), KEYS, n_rows, SEED), KEYS, "left_semi")
+    sample = picked.select(*KEYS, *[qcol(f).cast("double").alias(f"_x{i}")
+                                    for i, f in enumerate(feats)])
+    cols = [f"_x{i}" for i in range(len(feats))]
+    background = np.array([[np.nan if v is None else v for v in r]
+                           for r in sample.select(*cols).collect()], dtype=float)
+    shap = kernel_shap(sample, background, cols, KEYS,
+                       linear_predictor(fitted_lasso(spark, data_dir)))
+    names = F.element_at(F.array(*[F.lit(f) for f in feats]),
+                         F.regexp_extract("feature", r"_x(\d+)", 1).cast("int") + 1)
+    return shap.select(*KEYS, names.alias("feature"), "value", "shap")

@@ -209,3 +209,18 @@ def test_tree_shap_equals_brute_force_shapley_values():
                 exact += weight * (conditional(x, set(subset) | {i}) - conditional(x, set(subset)))
         assert phi[i] == pytest.approx(exact, abs=1e-12)
     assert phi.sum() + expected_value(0.0, [tree]) == pytest.approx(conditional(x, {0, 1, 2}))
+
+
+def test_kernel_shap_of_a_linear_model_is_its_closed_form():
+    from panelkit.operators.explain import coalitions, kernel_shap_row
+    rng = np.random.default_rng(6)
+    background = rng.normal(size=(30, 6))
+    w = rng.normal(size=6)
+
+    def predict(x):
+        return 1.5 + x @ w
+
+    x = rng.normal(size=6)
+    phi, fx = kernel_shap_row(x, background, coalitions(6, 200, 1), predict)
+    assert np.allclose(phi, w * (x - background.mean(axis=0)), atol=1e-9)
+    assert phi.sum() == pytest.approx(fx - predict(background).mean())

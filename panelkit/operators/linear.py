@@ -282,9 +282,10 @@ def fold_complement_fits(df: DataFrame, features: Sequence[str], label: str, fol
                                 lambda s: s != F.col(fold_col))).alias("_set")
     sets = df.select(member, qcol(label).alias("_y"),
                      *[qcol(c).alias(f"_x{i}") for i, c in enumerate(features)])
-    med = sets.groupBy("_set").agg(*[F.median(F.col(f"_x{i}").cast("double")).alias(f"m{i}")
-                                     for i in range(len(features))]).collect()
-    fills = {r["_set"]: [r[f"m{i}"] for i in range(len(features))] for r in med}
+    from panelkit.operators.quantiles import exact_quantiles
+    med = exact_quantiles(sets, [F.col(f"_x{i}") for i in range(len(features))], [0.5],
+                          group=F.col("_set"))
+    fills = {s: [(med.get((s, i)) or [None])[0] for i in range(len(features))] for s in folds}
 
     centres = {s: [v if v is not None else 0.0 for v in fills[s]] for s in fills}
     fill_expr = []

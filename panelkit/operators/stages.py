@@ -74,7 +74,11 @@ class MedianImputerModel(Model, _HasInputCols, _Values, DefaultParamsReadable,
 
 
 class MedianImputer(Estimator, _HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Median of non-null values per column, interpolated between order statistics."""
+    """Median of non-null values per column, interpolated between order statistics.
+
+    Computed by distributed selection (`panelkit.operators.quantiles`), so no
+    column's values are ever held in one buffer.
+    """
 
     def __init__(self, inputCols: list[str] | None = None):
         super().__init__()
@@ -82,10 +86,10 @@ class MedianImputer(Estimator, _HasInputCols, DefaultParamsReadable, DefaultPara
             self._set(inputCols=inputCols)
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
+        from panelkit.operators.quantiles import column_quantiles
         cols = self.getInputCols()
-        row = df.agg(*[F.median(qcol(c).cast("double")).alias(f"m{i}")
-                       for i, c in enumerate(cols)]).collect()[0]
-        return MedianImputerModel(cols, [row[f"m{i}"] for i in range(len(cols))])
+        qs = column_quantiles(df, [qcol(c) for c in cols], [0.5])
+        return MedianImputerModel(cols, [q[0] if q else None for q in qs])
 
 
 # ----------------------------------------------------------------------------
@@ -159,13 +163,14 @@ class RobustScaler(Estimator, _HasInputCols, DefaultParamsReadable, DefaultParam
         if self.getOrDefault(self.approx):
             aggs = [F.percentile_approx(qcol(c).cast("double"), probs, APPROX_ACCURACY)
                     .alias(f"q{i}") for i, c in enumerate(cols)]
+            row = df.agg(*aggs).collect()[0]
+            found = [row[f"q{i}"] for i in range(len(cols))]
         else:
-            aggs = [F.percentile(qcol(c).cast("double"), probs).alias(f"q{i}")
-                    for i, c in enumerate(cols)]
-        row = df.agg(*aggs).collect()[0]
+            from panelkit.operators.quantiles import column_quantiles
+            found = column_quantiles(df, [qcol(c) for c in cols], probs)
         centers, scales = [], []
         for i in range(len(cols)):
-            q = row[f"q{i}"]
+            q = found[i]
             if not q or q[1] is None:
                 centers.append(None)
                 scales.append(1.0)

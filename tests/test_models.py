@@ -224,3 +224,21 @@ def test_kernel_shap_of_a_linear_model_is_its_closed_form():
     phi, fx = kernel_shap_row(x, background, coalitions(6, 200, 1), predict)
     assert np.allclose(phi, w * (x - background.mean(axis=0)), atol=1e-9)
     assert phi.sum() == pytest.approx(fx - predict(background).mean())
+
+
+def test_exact_quantiles_match_numpy_with_ties_nulls_and_groups(spark):
+    from panelkit.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.normal(size=500) * 1e6, np.full(200, 3.0), [1e-300, -1e300],
+                           rng.integers(0, 5, 300).astype(float)])
+    groups = rng.integers(0, 3, len(vals))
+    rows = [(int(gr), float(v)) for gr, v in zip(groups, vals)] + [(0, None), (1, float("nan"))]
+    df = spark.createDataFrame(rows, "g long, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    got = exact_quantiles(df, [F.col("v")], probs, F.col("g"))
+    for gr in range(3):
+        want = np.quantile(vals[groups == gr], probs)
+        assert np.allclose(got[(gr, 0)], want, rtol=1e-12, atol=0)
+    one = exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (4.0,), (9.0,)], "v double"),
+                          [F.col("v")], [0.25, 0.5, 0.75])
+    assert one[(None, 0)] == [1.75, 3.0, 5.25]

@@ -1,12 +1,16 @@
 """Missing-value operators: constant fill and nearest-neighbour imputation.
 
 Fitted fills (median, mode) are Spark ML stages in `panelkit.operators.stages`.
+`knn_impute` suits small dimension tables; `tiled_knn_impute` is the same
+neighbour rule for large, skewed blocks such as a whole state of the panel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +91,132 @@ def knn_impute(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5,
     return out.select(*[
         F.coalesce(F.col(f"`{c}`").cast("double"), F.col(f"_fill_{cols.index(c)}")).alias(c)
         if c in cols else F.col(f"`{c}`") for c in df.columns])
+
+
+def _tile_neighbours(id_col: str, cols: list[str], targets: list[str], k: int,
+                     cells_per_step: int = 2_000_000):
+    """Per-tile search: the k nearest donors of each receiver cell inside one tile.
+
+    Returns a cogroup function over (receivers, donors) pandas frames that emits
+    at most k candidate rows (r_id, col, d_id, dist, v) per receiver and target.
+    Distances are accumulated column by column in feed order, so equal rows give
+    bit-equal distances and ties fall to the smaller donor id.
+    """
+    p = float(len(cols))
+    t_idx = [cols.index(c) for c in targets]
+    empty = pd.DataFrame({"r_id": pd.Series([], dtype="int64"),
+                          "col": pd.Series([], dtype="int32"),
+                          "d_id": pd.Series([], dtype="int64"),
+                          "dist": pd.Series([], dtype="float64"),
+                          "v": pd.Series([], dtype="float64")})
+
+    def run(receivers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        if receivers.empty or donors.empty:
+            return empty
+        rid = receivers[id_col].to_numpy(np.int64)
+        did = donors[id_col].to_numpy(np.int64)
+        r_all = receivers[cols].to_numpy(np.float64, na_value=np.nan)
+        d_val = donors[cols].to_numpy(np.float64, na_value=np.nan)
+        d_has = ~np.isnan(d_val)
+        step = max(1, cells_per_step // len(did))
+        parts = []
+        for start in range(0, len(rid), step):
+            r_val = r_all[start:start + step]
+            r_has = ~np.isnan(r_val)
+            ssd = np.zeros((len(r_val), len(did)))
+            q = np.zeros((len(r_val), len(did)), dtype=np.int32)
+            for j in range(len(cols)):
+                both = r_has[:, j][:, None] & d_has[:, j][None, :]
+                diff = r_val[:, j][:, None] - d_val[:, j][None, :]
+                ssd += np.where(both, diff * diff, 0.0)
+                q += both
+            with np.errstate(divide="ignore", invalid="ignore"):
+                dist = np.sqrt(p / q * ssd)
+            dist[q == 0] = np.inf
+            dist[rid[start:start + step][:, None] == did[None, :]] = np.inf
+            for t, j in enumerate(t_idx):
+                need = np.flatnonzero(~r_has[:, j])
+                if need.size == 0:
+                    continue
+                dj = np.where(d_has[:, j][None, :], dist[need], np.inf)
+                if dj.shape[1] > k:
+                    kth = np.partition(dj, k - 1, axis=1)[:, k - 1:k]
+                    cand = (dj <= kth) & np.isfinite(dj)
+                else:
+                    cand = np.isfinite(dj)
+                rr, cc = np.nonzero(cand)
+                dd, ii = dj[rr, cc], did[cc]
+                order = np.lexsort((ii, dd, rr))
+                rr, cc, dd, ii = rr[order], cc[order], dd[order], ii[order]
+                pos = np.arange(len(rr))
+                first = np.r_[True, rr[1:] != rr[:-1]] if len(rr) else np.zeros(0, bool)
+                rank = pos - np.maximum.accumulate(np.where(first, pos, 0))
+                keep = rank < k
+                parts.append(pd.DataFrame({
+                    "r_id": rid[start:start + step][need][rr[keep]],
+                    "col": np.full(int(keep.sum()), t, dtype=np.int32),
+                    "d_id": ii[keep], "dist": dd[keep], "v": d_val[cc[keep], j]}))
+        return pd.concat(parts, ignore_index=True) if parts else empty
+
+    return run
+
+
+def tiled_knn_impute(df: DataFrame, id_col: str, block: str, cols: Sequence[str],
+                     targets: Sequence[str] | None = None, k: int = 5,
+                     receivers_per_tile: int = 4096, donors_per_tile: int = 32768
+                     ) -> DataFrame:
+    """Fill null `targets` cells with the plain mean of their k nearest donors.
+
+    Same rule as `knn_impute`: distance over the `cols` both rows have,
+    sqrt(p / q * sum of squared differences); donors are other rows of the same
+    block with the target present; ties to the smaller `id_col`; imputed values
+    never donate. A cell without donors stays null (no column-mean fallback).
+
+    The search is exact and needs no pair table. Per block, receivers (rows with
+    a null target) are hashed into ceil(R / receivers_per_tile) chunks and donors
+    into ceil(D / donors_per_tile) chunks; each receiver chunk meets each donor
+    chunk in one cogrouped pandas task that keeps only the k best donors per
+    cell. A block holding a third of all rows therefore spreads over many
+    bounded tasks instead of one. The per-cell merge of tile winners is a
+    row_number filter, which Spark limits map-side before its shuffle. Rows
+    without a null target never leave their partition: they are unioned back
+    unchanged. Work is receivers x donors per block, as for any exact search
+    under a distance whose dimensions change with the pair.
+    """
+    cols = list(cols)
+    targets = list(targets) if targets is not None else cols
+    needs = F.lit(False)
+    gives = F.lit(False)
+    for c in targets:
+        needs = needs | F.col(c).isNull()
+        gives = gives | F.col(c).isNotNull()
+    feats = [F.col(c).cast("double").alias(c) for c in cols]
+
+    sizes = (df.groupBy(block)
+               .agg(F.sum(needs.cast("long")).alias("_nr"), F.sum(gives.cast("long")).alias("_nd"))
+               .select(block,
+                       F.greatest(F.lit(1), F.ceil(F.col("_nr") / receivers_per_tile)).alias("_rt"),
+                       F.greatest(F.lit(1), F.ceil(F.col("_nd") / donors_per_tile)).alias("_dt")))
+    receivers = (df.where(needs).select(id_col, block, *feats).join(sizes, block)
+                   .select(id_col, block, *cols,
+                           F.pmod(F.xxhash64(id_col), F.col("_rt")).alias("_rc"),
+                           F.explode(F.sequence(F.lit(0), F.col("_dt") - 1)).alias("_dc")))
+    donors = (df.where(gives).select(id_col, block, *feats).join(sizes, block)
+                .select(F.col(id_col).alias(id_col), F.col(block).alias(block),
+                        *[F.col(c).alias(c) for c in cols],
+                        F.explode(F.sequence(F.lit(0), F.col("_rt") - 1)).alias("_rc"),
+                        F.pmod(F.xxhash64(id_col), F.col("_dt")).alias("_dc")))
+    tile = [block, "_rc", "_dc"]
+    found = (receivers.groupBy(*tile).cogroup(donors.groupBy(*tile))
+             .applyInPandas(_tile_neighbours(id_col, cols, targets, k),
+                            "r_id long, col int, d_id long, dist double, v double"))
+    best = Window.partitionBy("r_id", "col").orderBy("dist", "d_id")
+    fills = (found.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") <= k)
+                  .groupBy("r_id", "col").agg(F.avg("v").alias("fill")))
+    wide = fills.groupBy(F.col("r_id").alias(id_col)).agg(*[
+        F.max(F.when(F.col("col") == t, F.col("fill"))).alias(f"_fill_{t}")
+        for t in range(len(targets))])
+    filled = df.where(needs).join(wide, id_col, "left").select(*[
+        F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).alias(c) if c in targets
+        else F.col(c) for c in df.columns])
+    return df.where(~needs).unionByName(filled)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators import series
+from panelkit.operators import impute, series
 from panelkit.sources.stages import cached_stage, stage_path
 from panelkit.sources.tables import read_table, table_path
 
@@ -263,3 +263,87 @@ def sample_rows_job(spark: SparkSession, data_dir: str, n: int = 100, seed: int
     from panelkit.operators.relational import sample_rows
     raw = read_table(spark, data_dir, "daily_metrics", ["seq", "district"])
     return sample_rows(raw, ["seq", "district"], n, seed)
+
+
+# ----------------------------------------------------------------------------
+# Neighbour repair of the raw feed
+# ----------------------------------------------------------------------------
+
+# Metrics whose gaps the neighbour repair fills; distances use all 13 METRICS.
+KNN_TARGETS = ["cum_positive_cases", "daily_positive_cases", "daily_tests"]
+KNN_NEIGHBOURS = 5
+
+
+def feed_lines_once(raw: DataFrame, subtotal_state: str = SUBTOTAL_STATE) -> DataFrame:
+    """Raw feed lines with re-sent copies kept once and subtotal rows removed.
+
+    Copies are exact and share `seq`, so the de-duplication is a map-side
+    combined aggregate on `seq`; no ordering is needed.
+    """
+    once = raw.select("seq", "state", "district", *METRICS).dropDuplicates(["seq"])
+    return once.where(~F.col("state").eqNullSafe(F.lit(subtotal_state)))
+
+
+def panel_knn_impute(lines: DataFrame, k: int = KNN_NEIGHBOURS) -> DataFrame:
+    """Fill gaps in the case and test metrics from the k nearest lines of the same state.
+
+    Works on the de-duplicated feed lines, before zero filling, so that a missing
+    count is repaired from lines of the same state that look alike over all 13
+    metrics. One row per feed line.
+    """
+    filled = impute.tiled_knn_impute(lines, "seq", "state", METRICS, KNN_TARGETS, k=k)
+    return filled.select("seq", "district", *[F.col(c).cast("double").alias(c)
+                                               for c in KNN_TARGETS])
+
+
+def panel_knn_impute_job(spark: SparkSession, data_dir: str, refresh: bool = False
+                         ) -> DataFrame:
+    """Neighbour repair; the de-duplicated lines are written once as a stage table
+    because the search reads them five times (sizes, receivers, donors, pass-through)."""
+    source = table_path(data_dir, "daily_metrics")
+    lines = cached_stage(spark, stage_path(spark, "feed_lines_once", source),
+                         lambda: feed_lines_once(read_table(
+                             spark, data_dir, "daily_metrics",
+                             ["seq", "state", "district", *METRICS])),
+                         refresh=refresh)
+    return panel_knn_impute(lines)
+
+
+def _knn_sql() -> str:
+    shared = " + ".join(f"(CASE WHEN r.{m} IS NOT NULL AND d.{m} IS NOT NULL THEN 1 ELSE 0 END)"
+                        for m in METRICS)
+    squares = " + ".join(f"coalesce((r.{m} - d.{m}) * (r.{m} - d.{m}), 0)" for m in METRICS)
+    cells = "\n    UNION ALL ".join(
+        f"SELECT seq, state, '{t}' AS col FROM once WHERE {t} IS NULL" for t in KNN_TARGETS)
+    value = " ".join(f"WHEN '{t}' THEN d.{t}" for t in KNN_TARGETS)
+    pivot = ",\n       ".join(
+        f"coalesce(o.{t}, max(CASE WHEN f.col = '{t}' THEN f.fill END)) AS {t}"
+        for t in KNN_TARGETS)
+    return f"""
+WITH once AS (
+    SELECT DISTINCT ON (seq) * FROM daily_metrics WHERE state <> 'All Regions'
+), cells AS (
+    {cells}
+), pairs AS (
+    SELECT c.seq AS r_seq, c.col, d.seq AS d_seq, CASE c.col {value} END AS v,
+           {shared} AS q,
+           {squares} AS ssd
+    FROM cells c JOIN once r ON r.seq = c.seq
+    JOIN once d ON d.state = c.state AND d.seq <> c.seq
+), ranked AS (
+    SELECT r_seq, col, v, row_number() OVER (
+               PARTITION BY r_seq, col ORDER BY sqrt(CAST({len(METRICS)} AS DOUBLE) / q * ssd), d_seq) AS rk
+    FROM pairs WHERE v IS NOT NULL AND q > 0
+), fills AS (
+    SELECT r_seq, col, avg(v) AS fill FROM ranked WHERE rk <= {KNN_NEIGHBOURS} GROUP BY r_seq, col
+)
+SELECT o.seq, o.district,
+       {pivot}
+FROM once o LEFT JOIN fills f ON f.r_seq = o.seq
+GROUP BY o.seq, o.district, {", ".join(f"o.{t}" for t in KNN_TARGETS)}
+"""
+
+
+# Brute-force statement of the neighbour repair: every receiver cell against
+# every donor of its state, ranked by distance then seq.
+PANEL_KNN_IMPUTE_SQL = _knn_sql()

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators import series
+from panelkit.operators import impute, series
 from panelkit.plans import panel
 from panelkit.sources import runs
 from tests.oracle import assert_matches
@@ -17,6 +17,7 @@ CASES = [
     ("log_trend_series", panel.log_trend_series_job, panel.LOG_TREND_SERIES_SQL),
     ("distinct_regions", panel.distinct_regions_job, panel.DISTINCT_REGIONS_SQL),
     ("top_k_districts", panel.top_k_districts_job, panel.TOP_K_DISTRICTS_SQL),
+    ("panel_knn_impute", panel.panel_knn_impute_job, panel.PANEL_KNN_IMPUTE_SQL),
     ("latest_runs", runs.latest_runs_job, runs.LATEST_RUNS_SQL),
     ("median_fold", runs.median_fold_job, runs.MEDIAN_FOLD_SQL),
 ]
@@ -96,3 +97,54 @@ def test_cleaning_plan_uses_one_exchange(spark, sf01):
     plan = panel.clean_daily_metrics(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert F is not None
+
+
+def _brute_knn(rows, cols, targets, k):
+    """Plain-Python statement of the neighbour rule, pair by pair."""
+    p = len(cols)
+    out = {}
+    for rid, blk, *vals in rows:
+        filled = list(vals)
+        for t in targets:
+            j = cols.index(t)
+            if vals[j] is not None:
+                continue
+            cands = []
+            for did, dblk, *dv in rows:
+                if dblk != blk or did == rid or dv[j] is None:
+                    continue
+                shared = [(a, b) for a, b in zip(vals, dv) if a is not None and b is not None]
+                if not shared:
+                    continue
+                ssd = sum((a - b) ** 2 for a, b in shared)
+                cands.append(((p / len(shared) * ssd) ** 0.5, did, dv[j]))
+            cands.sort()
+            if cands:
+                picked = [v for _, _, v in cands[:k]]
+                filled[j] = sum(picked) / len(picked)
+        out[rid] = tuple(filled)
+    return out
+
+
+def test_tiled_knn_matches_brute_force(spark):
+    # Made-up rows: ties at equal distance, donors sharing no measure, a block
+    # whose only rows are receivers, and rows missing every target.
+    rows = [
+        (1, "a", 1.0, 2.0, None), (2, "a", 1.0, 2.0, 5.0), (3, "a", 1.0, 2.0, 7.0),
+        (4, "a", None, None, 9.0), (5, "a", 3.0, None, 1.0), (6, "a", 1.0, 2.0, 3.0),
+        (7, "a", None, 2.5, None), (8, "a", 0.0, 0.0, 0.0), (9, "a", None, None, None),
+        (10, "b", None, 1.0, 2.0), (11, "b", None, 4.0, 8.0),
+        (12, "c", 5.0, 5.0, 5.0), (13, "c", 5.0, 5.0, 6.0), (14, "c", 5.0, None, 4.0),
+        (15, "c", 5.0, 5.0, None), (16, "c", 2.0, 2.0, 2.0), (17, "c", 5.0, 5.0, 5.0),
+    ]
+    cols = ["x", "y", "z"]
+    df = spark.createDataFrame(rows, "id long, blk string, x double, y double, z double")
+    want = _brute_knn(rows, cols, ["x", "z"], 2)
+    for per_tile in [(4096, 32768), (1, 1), (2, 3)]:
+        got = impute.tiled_knn_impute(df, "id", "blk", cols, ["x", "z"], k=2,
+                                      receivers_per_tile=per_tile[0],
+                                      donors_per_tile=per_tile[1])
+        res = {r["id"]: (r["x"], r["y"], r["z"]) for r in got.collect()}
+        assert len(res) == len(rows)
+        for rid, vals in want.items():
+            assert res[rid] == pytest.approx(vals, nan_ok=True), (per_tile, rid)

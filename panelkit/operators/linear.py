@@ -70,6 +70,66 @@ def _active_set_solution(C: np.ndarray, c: np.ndarray, alpha: float, w: np.ndarr
     return out
 
 
+def lasso_active_set(C: np.ndarray, c: np.ndarray, alpha: float,
+                     w0: np.ndarray | None = None) -> np.ndarray | None:
+    """Exact minimiser of 1/2 w'Cw - c'w + alpha |w|_1 by a primal active-set method.
+
+    The method of Osborne, Presnell and Turlach (2000): on the current support A
+    with signs s, solve C_AA v = c_A - alpha s_A. If v keeps the signs, move there
+    and add the coordinate that most violates |c_j - C_j w| <= alpha; otherwise
+    step towards v only until the first coefficient reaches zero and drop it.
+    Every step lowers the objective, so the support settles; warm-started from a
+    nearby penalty it takes a few linear solves even when C is badly conditioned.
+    Returns None if the result fails the optimality check.
+    """
+    p = len(c)
+    usable = np.diag(C) > 0
+    w = np.zeros(p) if w0 is None else np.where(usable, w0, 0.0)
+    signs = np.sign(w)
+    active = [j for j in range(p) if w[j] != 0]
+    solved = not active
+    for _ in range(50 * (p + 1)):
+        if solved:
+            grad = c - C @ w
+            viol = np.where(usable & (w == 0), np.abs(grad), -np.inf)
+            j = int(np.argmax(viol)) if p else 0
+            if p == 0 or viol[j] <= alpha:
+                break
+            active.append(j)
+            signs[j] = np.sign(grad[j])
+        idx = np.array(active)
+        try:
+            v = np.linalg.solve(C[np.ix_(idx, idx)], c[idx] - alpha * signs[idx])
+        except np.linalg.LinAlgError:
+            return None
+        wrong = np.sign(v) != signs[idx]
+        if not np.any(wrong):
+            w[:] = 0.0
+            w[idx] = v
+            solved = True
+            continue
+        d = v - w[idx]
+        t, hit = 0.0, int(np.flatnonzero(wrong)[0])
+        best = np.inf
+        for k in np.flatnonzero(wrong):
+            if d[k] != 0 and w[idx[k]] != 0:
+                tk = -w[idx[k]] / d[k]
+                if 0 <= tk < best:
+                    best, hit = tk, k
+        if np.isfinite(best):
+            t = min(best, 1.0)
+        w[idx] = w[idx] + t * d
+        for j in [int(idx[hit])] + [int(j) for j in idx if w[j] == 0]:
+            if j in active:
+                active.remove(j)
+            w[j] = 0.0
+            signs[j] = 0.0
+        solved = not active
+    else:
+        return None
+    return _active_set_solution(C, c, alpha, w)
+
+
 def lasso_cd(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-10,
              max_iter: int = 100_000, w0: np.ndarray | None = None,
              var_y: float | None = None, polish: bool = True) -> np.ndarray:
@@ -176,6 +236,11 @@ def lasso_path(C: np.ndarray, c: np.ndarray, alphas: Sequence[float],
                 active.append(event)
         current = min(current, target)
         exact = _active_set_solution(C, c, target, w)
+        if exact is None:
+            warm = out[order[order.index(i) - 1]] if order.index(i) > 0 else None
+            exact = lasso_active_set(C, c, target, w)
+            if exact is None and warm is not None:
+                exact = lasso_active_set(C, c, target, warm)
         if exact is None:
             exact = lasso_cd(C, c, target, w0=w, var_y=var_y, polish=False)
         w = exact

@@ -179,6 +179,26 @@ def test_homotopy_path_matches_long_coordinate_descent():
         assert objective(w, a) <= objective(slow, a) + 1e-9 * max(1.0, abs(objective(slow, a)))
 
 
+def test_path_reaches_optimality_on_exactly_collinear_features():
+    from panelkit.operators.linear import duality_gap, lasso_active_set, lasso_path
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(300, 4))
+    # An exact copy, an exact sum and a nearly collinear column, as derived
+    # per-capita and cumulative measures produce.
+    X = np.hstack([base, base[:, :1], base[:, 1:2] + base[:, 2:3],
+                   base[:, 3:4] + 1e-6 * rng.normal(size=(300, 1))])
+    y = X @ np.array([3.0, -2.0, 1.0, 4.0, 0.5, 0.0, -4.0]) + rng.normal(size=300)
+    Xc, yc = X - X.mean(0), y - y.mean()
+    C, c = Xc.T @ Xc / 300, Xc.T @ yc / 300
+    var_y = float(yc @ yc / 300)
+    alphas = list(np.logspace(-4, 1, 25))
+    for a, w in zip(alphas, lasso_path(C, c, alphas, var_y=var_y)):
+        assert duality_gap(C, c, var_y, w, a) <= 1e-9 * var_y
+        assert np.all(np.abs(c - C @ w)[w == 0] <= a * (1 + 1e-9) + 1e-12)
+    cold = lasso_active_set(C, c, 1e-3)
+    assert cold is not None and duality_gap(C, c, var_y, cold, 1e-3) <= 1e-9 * var_y
+
+
 def test_tree_shap_equals_brute_force_shapley_values():
     from itertools import combinations
 

@@ -23,21 +23,61 @@ def series_window(key: str | Sequence[str], order: str | Sequence[str]):
 
 
 def infer_year(df: DataFrame, key, order, col: str = "dates",
-               start_year: int = 2020, out: str | None = None) -> DataFrame:
+               start_year: int = 2020, out: str | None = None,
+               lines_per_chunk: int | None = None, chunk_col: str | None = None
+               ) -> DataFrame:
     """Complete year-less `d MMMM` strings into dates.
 
     Per key in `order`, the year starts at `start_year` and rises by one at each
     row whose month is January while the previous row's month is December.
     Unparseable text raises, as the session's ANSI mode dictates.
+
+    With `lines_per_chunk` (an integral `order` such as a line number) the scan
+    runs in two levels, so no task holds a whole series: rollovers are counted
+    inside each (key, order range); a summary row per range (first month, last
+    month, rollovers) gives every range its offset, including a rollover across
+    the range boundary, by a window over the ranges of a key; the offsets are
+    joined back. The result equals the single-window scan. `chunk_col` names an
+    existing range column instead (one whose ranges follow `order`), so that
+    earlier windows over the same ranges share the exchange.
     """
     out = out or col
-    w = series_window(key, order)
     month = F.element_at(F.split(F.col(col), " "), 2)
-    rolled = (month == F.lit("January")) & (F.lag(month, 1).over(w) == F.lit("December"))
-    year = F.lit(start_year) + F.sum(rolled.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(
-        out, F.to_date(F.concat_ws(" ", F.col(col), year.cast("string")), "d MMMM yyyy"))
+    keys = _cols(key)
+    if not lines_per_chunk and not chunk_col:
+        w = series_window(keys, order)
+        rolled = (month == F.lit("January")) & (F.lag(month, 1).over(w) == F.lit("December"))
+        year = F.lit(start_year) + F.sum(rolled.cast("int")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(
+            out, F.to_date(F.concat_ws(" ", F.col(col), year.cast("string")), "d MMMM yyyy"))
+
+    chunk = F.col(chunk_col) if chunk_col else F.floor(F.col(order) / F.lit(lines_per_chunk))
+    staged = df.withColumn("_chunk", chunk).withColumn("_month", month)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    rolled = ((F.col("_month") == F.lit("January"))
+              & (F.lag("_month", 1).over(w) == F.lit("December")))
+    local = (staged.withColumn("_roll", F.coalesce(rolled, F.lit(False)).cast("int"))
+                   .withColumn("_local", F.sum("_roll").over(
+                       w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    ranges = (local.groupBy(*keys, "_chunk")
+                   .agg(F.min_by("_month", F.col(order)).alias("_first"),
+                        F.max_by("_month", F.col(order)).alias("_last"),
+                        F.sum("_roll").alias("_rolls")))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    boundary = ((F.col("_first") == F.lit("January"))
+                & (F.lag("_last", 1).over(across) == F.lit("December")))
+    ranges = ranges.withColumn("_edge", F.coalesce(boundary, F.lit(False)).cast("int"))
+    offsets = ranges.select(
+        *keys, "_chunk",
+        (F.coalesce(F.sum(F.col("_rolls") + F.col("_edge")).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+         + F.col("_edge")).alias("_offset"))
+    year = F.lit(start_year) + F.col("_offset") + F.col("_local")
+    dated = F.to_date(F.concat_ws(" ", F.col(col), year.cast("string")), "d MMMM yyyy")
+    return (local.join(offsets, [*keys, "_chunk"])
+                 .select(*[dated.alias(c) if c == out else F.col(c) for c in df.columns],
+                         *([dated.alias(out)] if out not in df.columns else [])))
 
 
 def running_max(df: DataFrame, key, order, col: str,

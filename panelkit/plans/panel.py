@@ -28,9 +28,12 @@ METRICS = [
 SUBTOTAL_STATE = "All Regions"
 CUTOFF_DATE = "2021-08-13"
 START_YEAR = 2020
+# Feed lines per range of the two-level series scans: a district's lines are
+# processed in ranges of at most this many line numbers.
+LINES_PER_CHUNK = 1 << 20
 
 
-def drop_resent_lines(df: DataFrame, key: str = "district", order: str = "seq") -> DataFrame:
+def drop_resent_lines(df: DataFrame, key="district", order: str = "seq") -> DataFrame:
     """Keep one row of each re-sent line (rows equal in `order` are exact copies).
 
     Copies share their key, so they sit next to each other in the series window
@@ -43,16 +46,26 @@ def drop_resent_lines(df: DataFrame, key: str = "district", order: str = "seq")
 
 
 def clean_daily_metrics(raw: DataFrame, subtotal_state: str = SUBTOTAL_STATE,
-                        cutoff: str = CUTOFF_DATE, start_year: int = START_YEAR) -> DataFrame:
+                        cutoff: str = CUTOFF_DATE, start_year: int = START_YEAR,
+                        lines_per_chunk: int | None = LINES_PER_CHUNK) -> DataFrame:
     """Dated panel from the raw feed.
 
     Re-sent lines are kept once; per district the year is inferred from the
-    December-to-January rollovers in line order; subtotal rows are removed; null
+    December-to-January rollovers in line order (in ranges of `lines_per_chunk`
+    line numbers, so a district never needs one whole-series task); subtotal rows are removed; null
     measures become 0; days on or after `cutoff` are cut. Negative values stay.
     """
     df = raw.select("state", "district", "dates", "seq", *METRICS)
-    df = drop_resent_lines(df, "district", "seq")
-    df = series.infer_year(df, "district", "seq", "dates", start_year=start_year)
+    if lines_per_chunk:
+        # Both scans run per (district, line range) over one shared exchange;
+        # copies of a line share its number and so its range.
+        df = df.withColumn("_chunk", F.floor(F.col("seq") / F.lit(lines_per_chunk)))
+        df = drop_resent_lines(df, ["district", "_chunk"], "seq")
+        df = series.infer_year(df, "district", "seq", "dates", start_year=start_year,
+                               chunk_col="_chunk")
+    else:
+        df = drop_resent_lines(df, "district", "seq")
+        df = series.infer_year(df, "district", "seq", "dates", start_year=start_year)
     df = df.where(~F.col("state").eqNullSafe(F.lit(subtotal_state)))
     df = df.fillna(0.0, subset=METRICS)
     df = df.where(F.col("dates") < F.to_date(F.lit(cutoff)))

@@ -92,13 +92,26 @@ def test_stage_is_reused_until_refreshed(spark, sf001):
     assert again.count() == panel.clean_daily_metrics_job(spark, sf001, refresh=True).count()
 
 
-def test_cleaning_plan_uses_one_exchange(spark, sf01):
+def test_whole_series_cleaning_plan_uses_one_exchange(spark, sf01):
     raw = spark.read.parquet(f"{sf01}/daily_metrics.parquet")
-    plan = panel.clean_daily_metrics(raw)._jdf.queryExecution().executedPlan().toString()
+    df = panel.clean_daily_metrics(raw, lines_per_chunk=None)
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert F is not None
 
 
+def test_ranged_cleaning_plan_shuffles_by_district_and_range(spark, sf01):
+    import re
+    raw = spark.read.parquet(f"{sf01}/daily_metrics.parquet")
+    plan = panel.clean_daily_metrics(raw)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    keys = [tuple(re.sub(r"#\d+L?", "", k).strip() for k in s.split(",")[:-1]) for s in shuffles]
+    # Lines, and the ordering columns for the range summary, by (district, range);
+    # the one-row-per-range summary by district; nothing else is shuffled.
+    assert sorted(keys) == [("district",), ("district", "_chunk"), ("district", "_chunk")]
+    assert "BroadcastExchange" in plan
+
+
 def _brute_knn(rows, cols, targets, k):
     """Plain-Python statement of the neighbour rule, pair by pair."""
     p = len(cols)
@@ -148,3 +161,27 @@ def test_tiled_knn_matches_brute_force(spark):
         assert len(res) == len(rows)
         for rid, vals in want.items():
             assert res[rid] == pytest.approx(vals, nan_ok=True), (per_tile, rid)
+
+
+@pytest.mark.parametrize("lines_per_chunk", [1, 7, 64])
+def test_ranged_scan_equals_whole_series_scan(spark, sf01, odd, lines_per_chunk):
+    from panelkit.sources.tables import read_table
+    for data in (sf01, odd):
+        raw = read_table(spark, data, "daily_metrics")
+        whole = panel.clean_daily_metrics(raw, lines_per_chunk=None)
+        ranged = panel.clean_daily_metrics(raw, lines_per_chunk=lines_per_chunk)
+        assert ranged.columns == whole.columns
+        assert ranged.exceptAll(whole).count() == 0
+        assert whole.exceptAll(ranged).count() == 0
+
+
+def test_ranged_year_inference_carries_rollovers_across_ranges(spark):
+    months = ["5 December", "30 December", "1 January", "9 March", "31 December",
+              "1 January", "2 January"]
+    rows = [("a", i, d) for i, d in enumerate(months)] + [("b", 3, "31 December"),
+                                                          ("b", 40, "1 January")]
+    df = spark.createDataFrame(rows, "k string, t long, d string")
+    for size in (1, 2, 3, 100):
+        got = [r["d"].year for r in
+               series.infer_year(df, "k", "t", "d", lines_per_chunk=size).orderBy("k", "t").collect()]
+        assert got == [2020, 2020, 2021, 2021, 2021, 2022, 2022, 2020, 2021], size

@@ -145,6 +145,18 @@ def labs_job(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataF
                   refresh)
 
 
+# Lab counts per state and type, straight from the lab list.
+CLEAN_LABS_SQL = """
+SELECT replace(state, '&', 'and') AS state,
+       count(*) FILTER (WHERE type = 'Collection Site') AS "Collection Site",
+       count(*) FILTER (WHERE type = 'Government Laboratory') AS "Government Laboratory",
+       count(*) FILTER (WHERE type = 'Private Laboratory') AS "Private Laboratory"
+FROM testing_labs
+WHERE state IS NOT NULL AND type IS NOT NULL
+GROUP BY 1
+"""
+
+
 def merged_panel(panel: DataFrame, profile: DataFrame, facilities: DataFrame,
                  labs: DataFrame) -> DataFrame:
     """Panel rows with their state's three dimensions (inner joins on state)."""

@@ -26,3 +26,33 @@ def read_with_position(spark: SparkSession, data_dir: str, name: str,
     """
     df = read_table(spark, data_dir, name)
     return df.withColumn(position, F.monotonically_increasing_id())
+
+
+BOM = "\ufeff"
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan CSV files with a header row.
+
+    Quoted fields may hold commas and line breaks; an empty field is missing.
+    Without `schema` the column types are inferred (one extra pass over the
+    files). A UTF-8 byte-order mark, which spreadsheet exports often add, is
+    dropped from the first column name.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("escape", '"').option("encoding", "UTF-8"))
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    first = df.columns[0] if df.columns else None
+    if first is not None and first.startswith(BOM):
+        df = df.withColumnRenamed(first, first[len(BOM):])
+    return df
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace the CSV folder at `path` with `df`, header included.
+
+    The output is a folder of part files written in parallel, as Spark writes
+    every format; readers take the folder as one table.
+    """
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)

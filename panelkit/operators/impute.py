@@ -94,13 +94,16 @@ def knn_impute(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5,
 
 
 def _tile_neighbours(id_col: str, cols: list[str], targets: list[str], k: int,
-                     cells_per_step: int = 2_000_000):
+                     cells_per_step: int = 2_000_000, bounds: bool = False):
     """Per-tile search: the k nearest donors of each receiver cell inside one tile.
 
     Returns a cogroup function over (receivers, donors) pandas frames that emits
     at most k candidate rows (r_id, col, d_id, dist, v) per receiver and target.
     Distances are accumulated column by column in feed order, so equal rows give
-    bit-equal distances and ties fall to the smaller donor id.
+    bit-equal distances and ties fall to the smaller donor id. With `bounds`, it
+    emits one row per receiver cell instead: the k-th smallest distance in the
+    tile (infinite when the tile has fewer than k donors), an upper bound on the
+    cell's true k-th distance.
     """
     p = float(len(cols))
     t_idx = [cols.index(c) for c in targets]
@@ -139,6 +142,15 @@ def _tile_neighbours(id_col: str, cols: list[str], targets: list[str], k: int,
                 if need.size == 0:
                     continue
                 dj = np.where(d_has[:, j][None, :], dist[need], np.inf)
+                if bounds:
+                    kth = (np.partition(dj, k - 1, axis=1)[:, k - 1] if dj.shape[1] >= k
+                           else np.full(len(need), np.inf))
+                    parts.append(pd.DataFrame({
+                        "r_id": rid[start:start + step][need],
+                        "col": np.full(len(need), t, dtype=np.int32),
+                        "d_id": np.zeros(len(need), dtype=np.int64), "dist": kth,
+                        "v": np.zeros(len(need))}))
+                    continue
                 if dj.shape[1] > k:
                     kth = np.partition(dj, k - 1, axis=1)[:, k - 1:k]
                     cand = (dj <= kth) & np.isfinite(dj)
@@ -220,3 +232,112 @@ def tiled_knn_impute(df: DataFrame, id_col: str, block: str, cols: Sequence[str]
         F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).alias(c) if c in targets
         else F.col(c) for c in df.columns])
     return df.where(~needs).unionByName(filled)
+
+
+def banded_knn_impute(df: DataFrame, id_col: str, block: str, cols: Sequence[str],
+                      targets: Sequence[str] | None = None, k: int = 5,
+                      sort_col: str | None = None, donors_per_chunk: int = 4096,
+                      receivers_per_tile: int = 4096, accuracy: int = 10_000) -> DataFrame:
+    """`tiled_knn_impute` with exact pruning of far donors; same results.
+
+    Over columns both rows have, the distance is at least |a_s - b_s| for any
+    shared column s, because p / q >= 1. So, with donors of a block cut into
+    chunks ordered by one sort column s (approximate quantiles give the cuts;
+    chunks are split further by hash so tied values cannot overload one), a
+    receiver cell needs only the chunks meeting [r_s - U, r_s + U], where U is
+    any upper bound on its k-th distance, plus the donors lacking s:
+
+    1. bound: each receiver is scored against its home chunk only; the k-th
+       distance there is U (infinite when too few donors, or when the receiver
+       lacks s, which then visits every chunk);
+    2. search: receivers are replicated to the chunks of their band and tiles
+       are scored exactly as in `tiled_knn_impute`; the tile winners merge by
+       a map-side limited row-number filter.
+
+    `sort_col` defaults to the column of largest variance, which makes bands
+    narrowest. Work falls from receivers x donors to receivers x band donors.
+    """
+    cols = list(cols)
+    targets = list(targets) if targets is not None else cols
+    if sort_col is None:
+        spread = df.agg(*[F.var_pop(F.col(c).cast("double")).alias(f"_v{i}")
+                          for i, c in enumerate(cols)]).collect()[0]
+        sort_col = max(range(len(cols)), key=lambda i: (spread[i] or 0.0, -i))
+        sort_col = cols[sort_col]
+    needs = F.lit(False)
+    gives = F.lit(False)
+    for c in targets:
+        needs = needs | F.col(c).isNull()
+        gives = gives | F.col(c).isNotNull()
+    feats = [F.col(c).cast("double").alias(c) for c in cols]
+    lines = df.select(id_col, block, *feats)
+    s = F.col(sort_col)
+
+    sizes = (lines.groupBy(block)
+                  .agg(F.sum(needs.cast("long")).alias("_nr"),
+                       F.sum((gives & s.isNotNull()).cast("long")).alias("_nd")))
+    chunks = int(sizes.agg(F.max(F.ceil(F.col("_nd") / donors_per_chunk))).collect()[0][0] or 1)
+    chunks = max(chunks, 1)
+    probs = [i / chunks for i in range(1, chunks)]
+    cuts = (lines.where(gives & s.isNotNull()).groupBy(block)
+                 .agg((F.percentile_approx(s, probs, accuracy) if probs
+                       else F.array().cast("array<double>")).alias("_cuts")))
+    blocks = (sizes.join(cuts, block, "left")
+                   .select(block, F.coalesce("_cuts", F.array().cast("array<double>")).alias("_cuts"),
+                           F.greatest(F.lit(1), F.ceil(F.col("_nr") / receivers_per_tile))
+                           .alias("_rt")))
+
+    def chunk_of(value):
+        return F.when(value.isNull(), F.lit(-1)).otherwise(
+            F.size(F.filter(F.col("_cuts"), lambda c: c < value)))
+
+    donors = (lines.where(gives).join(blocks, block)
+                   .withColumn("_dc", chunk_of(s)))
+    load = (donors.groupBy(block, "_dc").count()
+                  .select(block, "_dc", F.ceil(F.col("count") / donors_per_chunk).alias("_ds")))
+    donors = (donors.join(load, [block, "_dc"])
+                    .withColumn("_sub", F.pmod(F.xxhash64(id_col), F.col("_ds"))))
+    receivers = (lines.where(needs).join(blocks, block)
+                      .withColumn("_rc", F.pmod(F.xxhash64(id_col), F.col("_rt"))))
+
+    def tiles(recv: DataFrame, dons: DataFrame, fn) -> DataFrame:
+        key = [block, "_dc", "_sub", "_rc"]
+        r = recv.select(*[F.col(c).alias(c) for c in [id_col, *cols, *key]])
+        d = dons.select(*[F.col(c).alias(c) for c in [id_col, *cols, block, "_dc", "_sub"]],
+                        F.explode(F.sequence(F.lit(0), F.col("_rt") - 1)).alias("_rc"))
+        return (r.groupBy(*key).cogroup(d.groupBy(*key))
+                 .applyInPandas(fn, "r_id long, col int, d_id long, dist double, v double"))
+
+    # 1. Upper bounds from the home chunk (receivers lacking s skip this step).
+    home = (receivers.where(s.isNotNull()).withColumn("_dc", chunk_of(s))
+                     .join(load, [block, "_dc"])
+                     .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_ds") - 1))))
+    bounds = (tiles(home, donors.where(F.col("_dc") >= 0),
+                    _tile_neighbours(id_col, cols, targets, k, bounds=True))
+              .groupBy(F.col("r_id").alias(id_col), "col").agg(F.min("dist").alias("_kth"))
+              .groupBy(id_col).agg(F.max("_kth").alias("_bound"), F.count("col").alias("_nb")))
+    needed = sum((F.col(c).isNull().cast("int") for c in targets), F.lit(0))
+    # Rounding can put a computed distance an ulp or two below |r_s - d_s|.
+    width = F.col("_bound") * F.lit(1.0 + 1e-9) + F.lit(1e-300)
+    banded = F.isnotnull(s) & F.isnotnull(F.col("_bound")) & (F.col("_nb") == needed) & \
+        (F.col("_bound") < F.lit(float("inf")))
+    lo = F.when(banded, chunk_of(s - width)).otherwise(F.lit(0))
+    hi = F.when(banded, chunk_of(s + width)).otherwise(F.size("_cuts"))
+
+    # 2. Exact search over the band, and the donors lacking s.
+    visits = (receivers.join(bounds, id_col, "left")
+                       .withColumn("_dc", F.explode(F.array_union(
+                           F.array(F.lit(-1)), F.sequence(lo, hi))))
+                       .join(load, [block, "_dc"])
+                       .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_ds") - 1))))
+    found = tiles(visits, donors, _tile_neighbours(id_col, cols, targets, k))
+    best = Window.partitionBy("r_id", "col").orderBy("dist", "d_id")
+    fills = (found.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") <= k)
+                  .groupBy("r_id", "col").agg(F.avg("v").alias("fill")))
+    wide = fills.groupBy(F.col("r_id").alias(id_col)).agg(*[
+        F.max(F.when(F.col("col") == t, F.col("fill"))).alias(f"_fill_{t}")
+        for t in range(len(targets))])
+    filled = df.where(needs).join(wide, id_col, "left").select(*[
+        F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).alias(c) if c in targets
+        else F.col(c) for c in df.columns])
+    return df.where(~needs).unionByName(filled)

@@ -304,7 +304,7 @@ def panel_knn_impute(lines: DataFrame, k: int = KNN_NEIGHBOURS) -> DataFrame:
     count is repaired from lines of the same state that look alike over all 13
     metrics. One row per feed line.
     """
-    filled = impute.tiled_knn_impute(lines, "seq", "state", METRICS, KNN_TARGETS, k=k)
+    filled = impute.banded_knn_impute(lines, "seq", "state", METRICS, KNN_TARGETS, k=k)
     return filled.select("seq", "district", *[F.col(c).cast("double").alias(c)
                                                for c in KNN_TARGETS])
 

@@ -139,7 +139,7 @@ def _brute_knn(rows, cols, targets, k):
     return out
 
 
-def test_tiled_knn_matches_brute_force(spark):
+def test_tiled_and_banded_knn_match_brute_force(spark):
     # Made-up rows: ties at equal distance, donors sharing no measure, a block
     # whose only rows are receivers, and rows missing every target.
     rows = [
@@ -153,14 +153,19 @@ def test_tiled_knn_matches_brute_force(spark):
     cols = ["x", "y", "z"]
     df = spark.createDataFrame(rows, "id long, blk string, x double, y double, z double")
     want = _brute_knn(rows, cols, ["x", "z"], 2)
-    for per_tile in [(4096, 32768), (1, 1), (2, 3)]:
-        got = impute.tiled_knn_impute(df, "id", "blk", cols, ["x", "z"], k=2,
-                                      receivers_per_tile=per_tile[0],
-                                      donors_per_tile=per_tile[1])
+    runs = [("tiled", impute.tiled_knn_impute(df, "id", "blk", cols, ["x", "z"], k=2,
+                                              receivers_per_tile=r, donors_per_tile=d))
+            for r, d in [(4096, 32768), (1, 1), (2, 3)]]
+    # Banded search: sort on y (which has gaps) or the default, chunks of 1 to many.
+    runs += [("banded", impute.banded_knn_impute(df, "id", "blk", cols, ["x", "z"], k=2,
+                                                 sort_col=sort, donors_per_chunk=d,
+                                                 receivers_per_tile=r))
+             for sort, d, r in [(None, 4096, 4096), ("y", 1, 1), ("y", 2, 3), ("x", 3, 2)]]
+    for label, got in runs:
         res = {r["id"]: (r["x"], r["y"], r["z"]) for r in got.collect()}
         assert len(res) == len(rows)
         for rid, vals in want.items():
-            assert res[rid] == pytest.approx(vals, nan_ok=True), (per_tile, rid)
+            assert res[rid] == pytest.approx(vals, nan_ok=True), (label, rid)
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7, 64])

@@ -305,3 +305,94 @@ def _join_losses_sql() -> str:
 
 
 JOIN_LOSSES_SQL = _join_losses_sql()
+
+
+# Raw profile column behind each cleaned one, for the statements below.
+_PROFILE_SOURCES = {
+    "population": "population_2024", "Male literacy rate %": "male_literacy_rate",
+    "Female literacy rate %": "female_literacy_rate",
+    "Average literacy rate %": "average_literacy_rate", "area": "area_sq_km", "gdp": "gdp",
+    "per_capita_income": "per_capita_income", "Female to Male ratio": "sex_ratio",
+    "hindu": "hindu", "muslim": "muslim", "christian": "christian", "sikhs": "sikhs",
+    "buddhist": "buddhist", "others": "others",
+}
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _region_profile_sql() -> str:
+    safe = [f"m{i}" for i in range(len(PROFILE_COLUMNS))]
+    base = ("SELECT row_number() OVER () AS pos, replace(states_uts, '&', 'and') AS state,\n"
+            "       states_uts = replace(states_uts, '&', 'and') AS canonical,\n       "
+            + ",\n       ".join(f"CAST({_PROFILE_SOURCES[c]} AS DOUBLE) AS {s}"
+                                for c, s in zip(PROFILE_COLUMNS, safe))
+            + "\nFROM region_profile")
+    pop, area = safe[PROFILE_COLUMNS.index("population")], safe[PROFILE_COLUMNS.index("area")]
+    output = ("SELECT state, "
+              + ", ".join(f"f_{s} AS {_quoted(c)}" for c, s in zip(PROFILE_COLUMNS, safe))
+              + f", f_{pop} / NULLIF(f_{area}, 0) AS density\nFROM imputed\n"
+              "QUALIFY row_number() OVER (PARTITION BY state ORDER BY canonical DESC NULLS LAST,"
+              " pos) = 1")
+    return _knn_sql("region_profile", base, safe, output, len(PROFILE_COLUMNS))
+
+
+# The socio-economic profile: renamed, keys normalised, gaps filled from the 5
+# nearest rows, density added, one row per state (the canonical spelling wins).
+CLEAN_REGION_PROFILE_SQL = _region_profile_sql()
+
+
+def _merged_panel_sql() -> str:
+    from panelkit.plans.panel import CLEAN_DAILY_METRICS_SQL
+    return ("WITH clean AS (" + CLEAN_DAILY_METRICS_SQL + "),\nprofile AS ("
+            + CLEAN_REGION_PROFILE_SQL + "),\nfacilities AS (" + CLEAN_HEALTH_FACILITIES_SQL
+            + "),\nlabs AS (" + CLEAN_LABS_SQL + ")\n")
+
+
+# The cleaned panel joined with the three state dimensions (inner joins on state).
+MERGED_PANEL_SQL = _merged_panel_sql() + """
+SELECT * FROM clean JOIN profile USING (state) JOIN facilities USING (state) JOIN labs USING (state)
+"""
+
+
+def _training_table_sql() -> str:
+    from panelkit.plans.panel import METRICS
+    merged = (["state", "district", "dates", *METRICS, *PROFILE_COLUMNS, "density",
+               "primary_health_centers", *FACILITY_NUMERIC, *LAB_TYPES])
+    series = "PARTITION BY district ORDER BY dates"
+    repaired = {
+        "daily_positive_cases":
+            "CASE WHEN daily_positive_cases < 0 THEN (sum(daily_positive_cases) OVER near"
+            " - daily_positive_cases) / NULLIF(count(daily_positive_cases) OVER near - 1, 0)"
+            " ELSE daily_positive_cases END",
+    }
+    rebuilt = {
+        "cum_positive_cases":
+            f"CASE WHEN daily_positive_cases IS NULL THEN NULL ELSE sum(daily_positive_cases)"
+            f" OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END",
+    }
+
+    def listing(exprs: dict) -> str:
+        return ",\n       ".join(f"{exprs[c]} AS {_quoted(c)}" if c in exprs else _quoted(c)
+                                 for c in merged)
+    kept = ", ".join(_quoted(c) for c in merged if c not in LEAKY_COLUMNS)
+    return _merged_panel_sql() + f""", merged AS (
+    SELECT * FROM clean JOIN profile USING (state) JOIN facilities USING (state)
+    JOIN labs USING (state)
+), repaired AS (
+    SELECT {listing(repaired)}
+    FROM merged
+    WINDOW near AS ({series} ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+), rebuilt AS (
+    SELECT {listing(rebuilt)} FROM repaired
+), labelled AS (
+    SELECT *, lead(cum_positive_cases) OVER ({series}) AS target FROM rebuilt
+)
+SELECT {kept}, target FROM labelled WHERE target IS NOT NULL
+"""
+
+
+# The training table: negative daily counts repaired from up to two rows either
+# side, the cumulative count rebuilt, next-day label, leaky measures dropped.
+TRAINING_TABLE_SQL = _training_table_sql()

@@ -325,6 +325,20 @@ def label_summary_job(spark: SparkSession, data_dir: str, label: str = LABEL) ->
     return label_summary(training_table_job(spark, data_dir), label)
 
 
+def _label_summary_sql() -> str:
+    from panelkit.plans.dimensions import TRAINING_TABLE_SQL
+    return ("WITH tt AS (" + TRAINING_TABLE_SQL + ")\n"
+            "SELECT count(target) AS n,\n"
+            "       CAST(100.0 * count(*) FILTER (WHERE target = 0) AS DOUBLE) / count(target)"
+            " AS pct_zero,\n"
+            "       avg(target) AS mean, stddev_samp(target) AS stddev\nFROM tt\n")
+
+
+# Label summary over the training table: non-null count, percent of zeros,
+# mean and sample standard deviation.
+LABEL_SUMMARY_SQL = _label_summary_sql()
+
+
 # ----------------------------------------------------------------------------
 # Engineered features and the full screen
 # ----------------------------------------------------------------------------

@@ -2,14 +2,24 @@ import math
 
 import pytest
 
-from panelkit.plans import dimensions, panel
+from panelkit.plans import dimensions, features, panel
 from tests.oracle import assert_matches
 
 
+CASES = [
+    ("clean_labs", dimensions.labs_job, dimensions.CLEAN_LABS_SQL),
+    ("clean_region_profile", dimensions.region_profile_job, dimensions.CLEAN_REGION_PROFILE_SQL),
+    ("merged_panel", dimensions.merged_panel_job, dimensions.MERGED_PANEL_SQL),
+    ("training_table", dimensions.training_table_job, dimensions.TRAINING_TABLE_SQL),
+    ("label_summary", features.label_summary_job, features.LABEL_SUMMARY_SQL),
+]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_lab_counts_match_oracle(spark, request, which):
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_dimension_jobs_match_oracle(spark, request, which, name, job, sql):
     data = request.getfixturevalue(which)
-    assert_matches(dimensions.labs_job(spark, data), data, dimensions.CLEAN_LABS_SQL)
+    assert_matches(job(spark, data), data, sql)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

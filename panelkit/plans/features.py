@@ -339,6 +339,48 @@ def _label_summary_sql() -> str:
 LABEL_SUMMARY_SQL = _label_summary_sql()
 
 
+def _training_numeric() -> list[str]:
+    """Numeric columns of the training table, in column order (label last)."""
+    from panelkit.plans import dimensions as dims
+    from panelkit.plans.panel import METRICS
+    merged = [*METRICS, *dims.PROFILE_COLUMNS, "density", "primary_health_centers",
+              *dims.FACILITY_NUMERIC, *dims.LAB_TYPES]
+    return [c for c in merged if c not in dims.LEAKY_COLUMNS] + [LABEL]
+
+
+def _q(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _correlation_matrix_sql() -> str:
+    from panelkit.plans.dimensions import TRAINING_TABLE_SQL
+    cols = _training_numeric()
+    pairs = ",\n    ".join(
+        "{'col_a': '" + a.replace("'", "''") + "', 'col_b': '" + b.replace("'", "''")
+        + f"', 'r': corr({_q(a)}, {_q(b)}), 'n': count(*) FILTER (WHERE {_q(a)} IS NOT NULL"
+        f" AND {_q(b)} IS NOT NULL)}}"
+        for a in cols for b in cols if a != b)
+    return ("WITH tt AS (" + TRAINING_TABLE_SQL + "),\nall_pairs AS (SELECT [\n    " + pairs
+            + "\n] AS l FROM tt)\n"
+            "SELECT u.col_a AS col_a, u.col_b AS col_b,\n"
+            "       CASE WHEN u.n < 2 OR isnan(u.r) THEN NULL ELSE u.r END AS r, u.n AS n\n"
+            "FROM (SELECT unnest(l) AS u FROM all_pairs)\n")
+
+
+# Pearson r of every ordered pair of numeric training columns over the rows
+# where both are present, with the count of those rows.
+CORRELATION_MATRIX_SQL = _correlation_matrix_sql()
+
+
+# Leak guard over the same correlations: a feature is dropped exactly when
+# |r| with the label exceeds 0.85 and it is not exempt (cum_tests); null r stays.
+DROP_TARGET_CORRELATED_SQL = ("WITH pairs AS (" + CORRELATION_MATRIX_SQL + ")\n"
+                              "SELECT col_a AS feature, r,\n"
+                              "       coalesce(NOT (abs(r) > 0.85 AND col_a <> 'cum_tests'), true)"
+                              " AS kept\n"
+                              f"FROM pairs WHERE col_b = '{LABEL}'\n")
+
+
 # ----------------------------------------------------------------------------
 # Engineered features and the full screen
 # ----------------------------------------------------------------------------

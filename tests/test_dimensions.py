@@ -12,6 +12,9 @@ CASES = [
     ("merged_panel", dimensions.merged_panel_job, dimensions.MERGED_PANEL_SQL),
     ("training_table", dimensions.training_table_job, dimensions.TRAINING_TABLE_SQL),
     ("label_summary", features.label_summary_job, features.LABEL_SUMMARY_SQL),
+    ("correlation_matrix", features.correlation_matrix_job, features.CORRELATION_MATRIX_SQL),
+    ("drop_target_correlated", features.drop_target_correlated_job,
+     features.DROP_TARGET_CORRELATED_SQL),
 ]
 
 

@@ -381,6 +381,44 @@ DROP_TARGET_CORRELATED_SQL = ("WITH pairs AS (" + CORRELATION_MATRIX_SQL + ")\n"
                               f"FROM pairs WHERE col_b = '{LABEL}'\n")
 
 
+def _fitted_long_sql() -> str:
+    """Training features in long form (nulls kept) with their all-row statistics."""
+    from panelkit.plans.dimensions import TRAINING_TABLE_SQL
+    feats = [c for c in _training_numeric() if c != LABEL]
+    wide = ", ".join(f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats)
+    return ("WITH tt AS (" + TRAINING_TABLE_SQL + "),\n"
+            f"wide AS (SELECT district, dates, {wide} FROM tt),\n"
+            "long AS (SELECT district, dates, feature, x FROM wide UNPIVOT INCLUDE NULLS\n"
+            f"         (x FOR feature IN ({', '.join(_q(c) for c in feats)}))),\n"
+            "fit AS (SELECT feature, quantile_cont(x, 0.5) AS med,\n"
+            "               quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,\n"
+            "               avg(x) AS mean, stddev_pop(x) AS sd\n"
+            "        FROM long GROUP BY feature),\n"
+            "robust AS (SELECT district, dates, feature,\n"
+            "                  (x - med) / CASE WHEN iqr = 0 THEN 1 ELSE iqr END AS scaled\n"
+            "           FROM long JOIN fit USING (feature))\n")
+
+
+# Robust scaling fitted on all rows: (x - median) / IQR, an IQR of 0 counts as 1.
+ROBUST_SCALE_SQL = _fitted_long_sql() + "SELECT district, dates, feature, scaled FROM robust\n"
+
+# Standard scaling fitted on all rows: (x - mean) / population sd, sd 0 counts as 1.
+STANDARD_SCALE_SQL = _fitted_long_sql() + (
+    "SELECT district, dates, feature,\n"
+    "       (x - mean) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS scaled\n"
+    "FROM long JOIN fit USING (feature)\n")
+
+# Median fill fitted on all rows.
+MEDIAN_IMPUTE_SQL = _fitted_long_sql() + (
+    "SELECT district, dates, feature, coalesce(x, med) AS value FROM long JOIN fit USING (feature)\n")
+
+# Population variance after robust scaling; kept when above 0.01.
+VARIANCE_FILTER_SQL = _fitted_long_sql() + (
+    "SELECT feature, var_pop(scaled) AS variance,\n"
+    "       coalesce(var_pop(scaled) > 0.01, false) AS kept\n"
+    "FROM robust GROUP BY feature\n")
+
+
 # ----------------------------------------------------------------------------
 # Engineered features and the full screen
 # ----------------------------------------------------------------------------

@@ -381,6 +381,23 @@ DROP_TARGET_CORRELATED_SQL = ("WITH pairs AS (" + CORRELATION_MATRIX_SQL + ")\n"
                               f"FROM pairs WHERE col_b = '{LABEL}'\n")
 
 
+def _drop_collinear_sql() -> str:
+    feats = [c for c in _training_numeric() if c != LABEL]
+    positions = ", ".join("('" + f.replace("'", "''") + f"', {i})" for i, f in enumerate(feats))
+    return ("WITH pairs AS (" + CORRELATION_MATRIX_SQL + "),\n"
+            f"pos AS (SELECT * FROM (VALUES {positions}) t(feature, position))\n"
+            "SELECT p.feature, CAST(p.position AS INTEGER) AS position,\n"
+            "       NOT EXISTS (SELECT 1 FROM pairs c JOIN pos q ON q.feature = c.col_b\n"
+            "                   WHERE c.col_a = p.feature AND q.position < p.position\n"
+            "                     AND abs(c.r) > 0.8) AS kept\n"
+            "FROM pos p\n")
+
+
+# Collinearity screen: a feature is dropped when |r| with any earlier feature in
+# column order exceeds 0.8, whether or not that earlier feature is kept.
+DROP_COLLINEAR_SQL = _drop_collinear_sql()
+
+
 def _fitted_long_sql() -> str:
     """Training features in long form (nulls kept) with their all-row statistics."""
     from panelkit.plans.dimensions import TRAINING_TABLE_SQL

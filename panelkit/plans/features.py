@@ -398,6 +398,27 @@ def _drop_collinear_sql() -> str:
 DROP_COLLINEAR_SQL = _drop_collinear_sql()
 
 
+def _select_k_best_sql(k: int = 10) -> str:
+    feats = [c for c in _training_numeric() if c != LABEL]
+    positions = ", ".join("('" + f.replace("'", "''") + f"', {i})" for i, f in enumerate(feats))
+    return ("WITH pairs AS (" + CORRELATION_MATRIX_SQL + "),\n"
+            f"pos AS (SELECT * FROM (VALUES {positions}) t(feature, position)),\n"
+            "scored AS (SELECT p.feature, p.position,\n"
+            "                  CASE WHEN c.r IS NULL OR c.n < 3 THEN NULL\n"
+            "                       WHEN abs(c.r) >= 1 THEN CAST('inf' AS DOUBLE)\n"
+            "                       ELSE c.r * c.r / (1 - c.r * c.r) * (c.n - 2) END AS f_score\n"
+            f"           FROM pos p JOIN pairs c ON c.col_a = p.feature AND c.col_b = '{LABEL}'),\n"
+            "ranked AS (SELECT feature, f_score, CAST(row_number() OVER (\n"
+            "               ORDER BY f_score IS NULL, f_score DESC, position) AS INTEGER) AS rank\n"
+            "           FROM scored)\n"
+            f"SELECT feature, f_score, rank, rank <= {min(k, len(feats))} AS kept FROM ranked\n")
+
+
+# Univariate screen: F = r^2 / (1 - r^2) * (n - 2) against the label, ranked
+# (null last, ties by column position); the best 10 are kept.
+SELECT_K_BEST_SQL = _select_k_best_sql()
+
+
 def _fitted_long_sql() -> str:
     """Training features in long form (nulls kept) with their all-row statistics."""
     from panelkit.plans.dimensions import TRAINING_TABLE_SQL

@@ -16,6 +16,7 @@ CASES = [
     ("drop_target_correlated", features.drop_target_correlated_job,
      features.DROP_TARGET_CORRELATED_SQL),
     ("drop_collinear", features.drop_collinear_job, features.DROP_COLLINEAR_SQL),
+    ("select_k_best", features.select_k_best_job, features.SELECT_K_BEST_SQL),
     ("robust_scale", features.robust_scale_job, features.ROBUST_SCALE_SQL),
     ("standard_scale", features.standard_scale_job, features.STANDARD_SCALE_SQL),
     ("median_impute", features.median_impute_job, features.MEDIAN_IMPUTE_SQL),

@@ -21,6 +21,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 SPACE = "▁"
 #: Words remembered by each Python worker, and the longest word that is remembered.
@@ -156,7 +157,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = source.select("id").schema.add("n_tokens", "long").add("ids_sha256", "string") \
         .add("decoded_sha256", "string")
-    schema = schema.add("ids", "array<int>") if with_ids else schema
+    schema = schema.add("ids", ArrayType(IntegerType())) if with_ids else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)

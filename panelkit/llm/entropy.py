@@ -1,15 +1,16 @@
 """Scoring of texts with a hashed maximum-entropy language model.
 
 A word's probability is that of its class in its context, times that of the word within its
-class. The class comes from a softmax whose weights belong to hashed features of the context:
-the word before, the words before with one left out, and pairs of their classes. Within a class,
-words have no context features; the maximum-entropy solution is then the share of their counts,
-which is used directly. Words share a class by their ending, so a word never seen has one too.
-
-The weights are trained where the texts are: each task makes gradient steps on its part, and the
-results are averaged, weighted by how often each feature was seen. Counts cover all training
-texts. Only frequent words, of bounded number, are sent to the tasks; others are looked up by a
-join.
+class. The class comes from a softmax whose weights belong to hashed features of the context: runs
+of the classes before, and the same with one left out. Within a class, words have no context
+features; the maximum-entropy solution is then the share of their counts, which is used directly.
+Frequent words are classes of their own and others share one by their ending, so a word never
+seen has a class too.
+
+All training texts are counted: words, and classes by the three classes before them. As contexts
+repeat, gradient steps need only run over the distinct ones with their counts. Each task trains
+on its part of them, and the results are averaged, weighted by how often each feature was seen.
+Only frequent words, of bounded number, are sent to the tasks; others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -26,11 +27,16 @@ from pyspark.sql.types import ArrayType, LongType
 from panelkit.llm import text as words_of
 from panelkit.llm.scratch import Scratch
 
-#: Classes of words: one for the end of a text, many for frequent endings, the rest by hash.
-CLASSES, OWN_ENDINGS = 64, 48
+#: Classes: the end of a text, frequent words, frequent endings, and the other endings by hash.
+CLASSES, OWN_WORDS, OWN_ENDINGS = 64, 24, 24
+#: The class that stands before a text's first token.
 START = CLASSES - 1
-#: Rows of the weight table, tokens per gradient step, rounds of training, words sent to all tasks.
-ROWS, STEP_TOKENS, ROUNDS, FREQUENT = 1 << 13, 4096, 2, 1 << 17
+CONTEXTS = CLASSES ** 3
+#: Rows of the weight table, contexts per gradient step, steps over all contexts between exchanges
+#: of weights, exchanges, tasks that train, and words sent to all tasks.
+ROWS, STEP_CONTEXTS, EPOCHS, ROUNDS, TRAINERS, FREQUENT = 1 << 14, 512, 4, 3, 8, 1 << 17
+#: Pull of the weights towards zero, which keeps contexts seen a few times from fitting too closely.
+PRIOR = 1.0
 #: Rows of the weight table that travel together when it is averaged.
 SLICE = 256
 END = np.uint64(0xE0F0E0F0E0F0E0F0)
@@ -92,35 +98,54 @@ def count_words(texts: DataFrame) -> DataFrame:
 class ClassModel:
     """Classes of words and the weights that predict them."""
 
-    def __init__(self, endings: list[tuple[int, int, int]]) -> None:
-        """`endings` has each ending with the number of its tokens and of its distinct words."""
-        self.class_of = np.zeros(END_ENDING + 1, np.uint8)
-        spread = CLASSES - 2 - OWN_ENDINGS
-        self.class_of[:] = 1 + OWN_ENDINGS + words_of.mix64(np.arange(END_ENDING + 1, dtype=np.uint64)) % np.uint64(spread)
-        often = sorted((-tokens, ending) for ending, tokens, _ in endings if ending != END_ENDING)[:OWN_ENDINGS]
-        for k, (_, ending) in enumerate(often):
-            self.class_of[ending] = 1 + k
-        self.class_of[END_ENDING] = 0
+    def __init__(self, endings: list[tuple[int, int, int]], words: list[tuple[int, int, int]]) -> None:
+        """`endings` has each ending with the number of its tokens and of its distinct words,
+        `words` the most frequent words, each with its ending and count."""
+        self.own = np.array([w[0] for w in words if w[1] != END_ENDING][:OWN_WORDS], np.int64).view(np.uint64)
+        self.own_class = np.full(1 << 16, 0, np.uint8)
+        self.own_class[self.own >> 48] = np.arange(len(self.own)) + 1
+        rest = {ending: [tokens, distinct] for ending, tokens, distinct in endings}
         # Each class keeps half a count for words that training didn't see.
         self.mass = np.full(CLASSES, 0.5)
-        for ending, tokens, distinct in endings:
+        for word, ending, n in words:
+            k = self.own_class[np.uint64(word % (1 << 64)) >> np.uint64(48)]
+            if k and self.own[k - 1] == np.uint64(word % (1 << 64)):
+                self.mass[k] += n + 0.5
+                rest[ending] = [rest[ending][0] - n, rest[ending][1] - 1]
+        first = 1 + OWN_WORDS + OWN_ENDINGS
+        self.class_of = (first + words_of.mix64(np.arange(END_ENDING + 1, dtype=np.uint64))
+                         % np.uint64(START - first)).astype(np.uint8)
+        often = sorted((-tokens, ending) for ending, (tokens, _) in rest.items() if ending != END_ENDING)
+        for k, (_, ending) in enumerate(often[:OWN_ENDINGS]):
+            self.class_of[ending] = 1 + OWN_WORDS + k
+        self.class_of[END_ENDING] = 0
+        for ending, (tokens, distinct) in rest.items():
             self.mass[self.class_of[ending]] += tokens + 0.5 * distinct
         self.weights = np.zeros((ROWS, CLASSES), np.float32)
 
-    def features(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and the weight rows of its context: one line per feature."""
+    def contexts(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's class, and the three classes before it as one number."""
+        own = self.own_class[tokens.word >> 48]
         classes = self.class_of[tokens.ending]
-
-        def before(values: np.ndarray, steps: int, none: int) -> np.ndarray:
-            shifted = np.concatenate([np.full(min(steps, len(values)), none, values.dtype), values[:-steps]])
-            return np.where(tokens.place >= steps, shifted, values.dtype.type(none)).astype(np.uint64)
-
-        one, two, three = (before(classes, k, START) for k in (1, 2, 3))
-        found = [before(tokens.word, 1, 1), before(tokens.word, 2, 1), one * 64 + two, one * 64 + three,
-                 (one * 64 + two) * 64 + three]
-        rows = [words_of.mix64(values * np.uint64(8) + np.uint64(k + 1)) % np.uint64(ROWS - 1) + np.uint64(1)
+        if len(self.own):
+            is_own = (own > 0) & (self.own[own.astype(np.int16) - 1] == tokens.word)
+            classes = np.where(is_own, own, classes)
+        context = np.zeros(len(classes), np.int32)
+        for steps in (1, 2, 3):
+            shifted = np.full(len(classes), START, np.uint8)
+            shifted[steps:] = classes[:-steps]
+            shifted[tokens.place < steps] = START
+            context = context * CLASSES + shifted
+        return classes, context
+
+    @staticmethod
+    def features(context: np.ndarray) -> np.ndarray:
+        """Weight rows of contexts, one line per feature."""
+        one, two, three = context // CLASSES ** 2, context // CLASSES % CLASSES, context % CLASSES
+        found = [one, two, one * CLASSES + two, one * CLASSES + three, context]
+        rows = [words_of.mix64(values.astype(np.uint64) * np.uint64(8) + np.uint64(k + 1)) % np.uint64(ROWS - 1)
                 for k, values in enumerate(found)]
-        return classes, np.stack([np.zeros(len(classes), np.int64), *(r.astype(np.int64) for r in rows)])
+        return np.stack([np.zeros(len(context), np.int64), *(r.astype(np.int64) + 1 for r in rows)])
 
     def log_shares(self, rows: np.ndarray) -> np.ndarray:
         """Natural logarithm of each class's probability in each context."""
@@ -130,64 +155,115 @@ class ClassModel:
         logits -= logits.max(axis=1, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def train(self, tokens: Tokens, squares: np.ndarray, seen: np.ndarray, rate: float = 0.3) -> None:
-        """Gradient steps over the tokens, scaled by each weight row's past gradients."""
-        classes, rows = self.features(tokens)
-        for first in range(0, len(classes), STEP_TOKENS):
-            part = rows[:, first:first + STEP_TOKENS]
-            error = np.exp(self.log_shares(part))
-            error[np.arange(len(error)), classes[first:first + STEP_TOKENS]] -= 1
-            for line in part:
-                order = np.argsort(line, kind="stable")
-                used, start, count = np.unique(line[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat(error[order], start, axis=0) / np.sqrt(count)[:, None].astype(np.float32)
-                squares[used] += (slope * slope).mean(axis=1)
-                seen[used] += count
-                self.weights[used] -= rate * slope / np.sqrt(squares[used] * CLASSES)[:, None]
-
-
-def train_weights(model: ClassModel, texts: DataFrame, rounds: int = ROUNDS) -> None:
-    """Train on all texts, a different part in each round.
-
-    A few tasks per core train a copy of the weights each, so what is exchanged depends on the
-    cluster's size and not on the number of texts.
-    """
-    spark = texts.sparkSession
-    width = CLASSES + 1
+    def train(self, context: np.ndarray, classes: np.ndarray, n: np.ndarray, epochs: int = EPOCHS,
+              rate: float = 0.5) -> np.ndarray:
+        """Gradient steps over counted contexts, scaled by each weight's past gradients.
+
+        Returns how often each weight row was seen.
+        """
+        distinct, at = np.unique(context, return_inverse=True)
+        order = np.argsort(words_of.mix64(distinct.astype(np.uint64)))
+        place = np.argsort(order)[at]
+        by_place = np.argsort(place, kind="stable")
+        place, classes, n = place[by_place], classes[by_place], n[by_place].astype(np.float32)
+        rows = self.features(distinct[order])
+        squares, seen = np.full_like(self.weights, 1e-3), np.zeros(ROWS, np.float32)
+        for epoch in range(epochs):
+            for first in range(0, len(distinct), STEP_CONTEXTS):
+                part = rows[:, first:first + STEP_CONTEXTS]
+                a, b = np.searchsorted(place, [first, first + STEP_CONTEXTS])
+                target = np.zeros((part.shape[1], CLASSES), np.float32)
+                np.add.at(target, (place[a:b] - first, classes[a:b]), n[a:b])
+                total = target.sum(axis=1)
+                error = np.exp(self.log_shares(part)) * total[:, None] - target
+                for line in part:
+                    by_row = np.argsort(line, kind="stable")
+                    used, start = np.unique(line[by_row], return_index=True)
+                    slope = np.add.reduceat(error[by_row], start, axis=0) + PRIOR * self.weights[used]
+                    squares[used] += slope * slope
+                    self.weights[used] -= rate * slope / np.sqrt(squares[used])
+                    if not epoch:
+                        seen[used] += np.add.reduceat(total[by_row], start)
+        return seen
+
+
+def count_contexts(model: ClassModel, texts: DataFrame) -> DataFrame:
+    """(context, class, n): how often each class follows each three classes."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+
+        def counted() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found // CLASSES), pa.array(found % CLASSES), pa.array(n)],
+                                              names=["context", "class", "n"])
+
+        for batch in batches:
+            for _, _, tokens in read_tokens(batch.column(0)):
+                classes, context = shared.value.contexts(tokens)
+                held.append(context * CLASSES + classes)
+                if sum(map(len, held)) > 8_000_000:
+                    yield counted()
+        if held:
+            yield counted()
+
+    return texts.select("text").mapInArrow(run, "context int, class int, n long") \
+        .groupBy("context", "class").agg(F.sum("n").alias("n"))
 
-    for turn in range(rounds):
-        shared = spark.sparkContext.broadcast(model)
+
+def train_weights(model: ClassModel, counts: DataFrame, rounds: int = ROUNDS) -> None:
+    """Train on counted contexts, of which there are at most CONTEXTS, in a fixed number of tasks."""
+    width = CLASSES + 1
+    parts = counts.repartition(TRAINERS, "context")
+    for _ in range(rounds):
+        shared = counts.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own = shared.value
-            own.weights = own.weights.copy()
-            start, squares, seen = own.weights.copy(), np.full(ROWS, 1e-2, np.float32), np.zeros(ROWS, np.float32)
-            for batch in batches:
-                for _, _, tokens in read_tokens(batch.column(0)):
-                    own.train(tokens, squares, seen)
+            table = pa.Table.from_batches(batches, pa.schema(
+                [("context", pa.int32()), ("class", pa.int32()), ("n", pa.int64())]))
+            own, start = shared.value, shared.value.weights
+            own.weights = start.copy()
+            seen = own.train(*(table[name].to_numpy() for name in table.column_names))
             out = np.column_stack([(own.weights - start) * seen[:, None], seen]).astype(np.float32)
             own.weights = start
-            parts = [out[k:k + SLICE].tobytes() for k in range(0, ROWS, SLICE)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
-                                             names=["part", "change"])
+            slices = [out[k:k + SLICE].tobytes() for k in range(0, ROWS, SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int32()), pa.array(slices, pa.binary())],
+                                             names=["slice", "change"])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in words_of.sorted_groups(batches, ["part"]):
+            for table in words_of.sorted_groups(batches, ["slice"]):
                 total = np.zeros(SLICE * width)
                 for change in table["change"]:
                     total += np.frombuffer(change.as_py(), np.float32)
-                yield pa.RecordBatch.from_arrays([table["part"].combine_chunks()[:1],
-                                                  pa.array([total.tobytes()], pa.binary())], names=["part", "change"])
+                yield pa.RecordBatch.from_arrays([table["slice"].combine_chunks()[:1],
+                                                  pa.array([total.tobytes()], pa.binary())], names=["slice", "change"])
 
-        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text")
-        changes = part.coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(run, "part int, change binary")
-        total = changes.repartition("part").sortWithinPartitions("part").mapInArrow(add, changes.schema)
-        for part_no, change in total.collect():
+        changes = parts.mapInArrow(run, "slice int, change binary")
+        total = changes.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, changes.schema)
+        for k, change in total.collect():
             change = np.frombuffer(change, np.float64).reshape(SLICE, width)
-            model.weights[part_no * SLICE:(part_no + 1) * SLICE] += (
+            model.weights[k * SLICE:(k + 1) * SLICE] += (
                 change[:, :-1] / np.maximum(change[:, -1:], 1)).astype(np.float32)
 
 
+class ContextShares:
+    """Log10 probabilities of all classes by context, worked out when a context is first met."""
+
+    def __init__(self, model: ClassModel) -> None:
+        self.model, self.known = model, np.zeros(CONTEXTS, bool)
+        self.shares = np.empty((CONTEXTS, CLASSES), np.float32)
+
+    def __call__(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        new = np.unique(context[~self.known[context]])
+        for first in range(0, len(new), 4096):
+            part = new[first:first + 4096]
+            self.shares[part] = self.model.log_shares(self.model.features(part)) / np.float32(np.log(10))
+        self.known[new] = True
+        return self.shares[context, classes].astype(np.float64)
+
+
 def _frequent(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Sorted hashes and counts of all words above a count, at most `most` of them; that count."""
     level = F.floor(8 * F.log2("n"))
@@ -222,8 +298,9 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     words = scratch.save(count_words(train), "words")
     endings = [tuple(r) for r in words.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()]
     train_tokens, distinct = sum(r[1] for r in endings), sum(r[2] for r in endings)
-    model = ClassModel(endings)
-    train_weights(model, train)
+    most = words.orderBy(F.desc("n"), "word").limit(OWN_WORDS + 1).select("word", "ending", "n").collect()
+    model = ClassModel(endings, [tuple(r) for r in most])
+    train_weights(model, scratch.save(count_contexts(model, train), "contexts"))
     known, known_n, least = _frequent(words, frequent)
     shared = spark.sparkContext.broadcast((model, known, np.log10(known_n + 0.5)))
     schema = source.select("id", "training").schema.add("n_tokens", "long").add("n_frequent", "long") \
@@ -231,13 +308,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, log_n = shared.value
-        log_mass = np.log10(model.mass)
+        log_mass, shares = np.log10(model.mass), ContextShares(model)
         for batch in batches:
             for first, last, tokens in read_tokens(batch.column(1)):
-                classes, rows = model.features(tokens)
-                share = np.concatenate([model.log_shares(rows[:, k:k + STEP_TOKENS])[
-                    np.arange(min(STEP_TOKENS, len(classes) - k)), classes[k:k + STEP_TOKENS]]
-                    for k in range(0, len(classes), STEP_TOKENS)]).astype(np.float64) / np.log(10)
+                classes, context = model.contexts(tokens)
+                share = shares(context, classes)
                 at = np.minimum(np.searchsorted(known, tokens.word), max(len(known) - 1, 0))
                 is_known = known[at] == tokens.word if len(known) else np.zeros(len(at), bool)
                 n = last - first

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,21 +149,34 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[end:]])
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       with_masked: bool = False) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The same rows with identifiers in the text, plain and disguised, replaced by their kind."""
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        def one(text: str | None) -> str | None:
+            plain = plain_spans(text or "")
+            spans = sorted([*plain, *disguised_spans(text or "", plain)])
+            return masked(text, spans) if spans else text
+
+        return pd.Series([one(text) for text in texts], texts.index, object)
+
+    return docs.withColumn(text_column, mask(text_column))
+
+
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find identifiers in each whole text; positions are in characters, ends exclusive.
 
     Returns the id column; n_email, n_ip, n_card and n_phone, the counts of plain identifiers;
     n_disguised, the number of further ones; plain_spans and spans, as kind:start:end joined by
-    commas, without and with the disguised ones; and, if asked for, the masked text. Null texts
-    count as empty and stay null when masked. Rows are independent of each other.
+    commas, without and with the disguised ones. Null texts count as empty. Rows are independent
+    of each other.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = source.select("id").schema
     for kind in KINDS:
         schema = schema.add(f"n_{kind}", "long")
     schema = schema.add("n_disguised", "long").add("plain_spans", "string").add("spans", "string")
-    schema = schema.add("masked", "string") if with_masked else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,8 +188,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
                     more = disguised_spans(text or "", plain)
                     spans = sorted([*plain, *more]) if more else plain
                     kinds = [kind for _, kind, _ in plain]
-                    row = (*(kinds.count(k) for k in range(4)), len(more), _written(plain), _written(spans))
-                    rows.append((*row, text and masked(text, spans)) if with_masked else row)
+                    rows.append((*(kinds.count(k) for k in range(4)), len(more), _written(plain), _written(spans)))
                 columns = [part.column(0), *(
                     pa.array(x, pa.int64() if k < 5 else pa.string()) for k, x in enumerate(zip(*rows, strict=True)))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)

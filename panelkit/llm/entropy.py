@@ -316,7 +316,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 at = np.minimum(np.searchsorted(known, tokens.word), max(len(known) - 1, 0))
                 is_known = known[at] == tokens.word if len(known) else np.zeros(len(at), bool)
                 n = last - first
-                counts = np.bincount(tokens.text[is_known], log_n[at[is_known]], n)
+                counts = np.bincount(tokens.text[is_known], log_n[at[is_known]], n).astype(np.float64)
                 rare = tokens.word[~is_known].view(np.int64)
                 bounds = np.searchsorted(tokens.text[~is_known], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

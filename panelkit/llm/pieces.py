@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 SPACE = "▁"
 #: Words remembered by each Python worker, and the longest word that is remembered.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED, REMEMBERED_CHARS = 500_000, 40
 
 
 class PieceEncoder:
@@ -45,25 +45,28 @@ class PieceEncoder:
         self.bytes = {int(self.piece[i][3:5], 16): i for i in range(size) if self.library.is_byte(i)}
         self.automaton = ahocorasick.Automaton()
         for piece in self.rank:
-            self.automaton.add_word(piece, piece)
+            if len(piece) > 1:  # single characters always match
+                self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         # A piece with a space inside could join two words; then a text is one unit.
         self.units = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+").findall
         if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
             self.units = lambda text: [text] if text else []
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 19)(self._fits)
         self.known: dict[str, tuple[tuple[int, ...], str]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until none can be merged."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, float("inf")) for a, b in zip(parts[:-1], parts[1:], strict=True)]
-            best = min(ranks)
-            if best == float("inf"):
-                break
+        parts, rank, never = list(text), self.rank.get, float("inf")
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
+        while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
     def _fits(self, before: str, token: str) -> bool:
@@ -73,14 +76,16 @@ class PieceEncoder:
     def split(self, text: str) -> list[str]:
         """The pieces of a text that has its spaces escaped."""
         size = len(text)
+        if not size:
+            return []
         longest: list[list[str]] = [[c] for c in text]
         for end, piece in self.automaton.iter(text):
-            if len(piece) > 1:
-                longest[end - len(piece) + 1].append(piece)
+            longest[end - len(piece) + 1].append(piece)
         tokens: list[str] = []
-        choice = [len(x) - 1 for x in longest]
+        choice = [-1] * size
         failed = bytearray(size // 8 + 1)
         at = 0
+        choice[0] = len(longest[0]) - 1
         while at < size:
             before = tokens[-1] if tokens else ""
             k, here = choice[at], longest[at]

@@ -61,7 +61,7 @@ FACILITY_NUMERIC = ["community_health_centers", "sub_district_hospitals", "distr
                     "public_health_facilities", "public_beds", "rural_hospitals", "rural_beds",
                     "urban_hospitals", "urban_beds"]
 
-# Lab types counted per state, one column each.
+# The usual lab types, in the order of their columns.
 LAB_TYPES = ["Collection Site", "Government Laboratory", "Private Laboratory"]
 
 # Measures dropped from the training table: the raw daily count (the label's
@@ -109,8 +109,11 @@ def clean_health_facilities(raw: DataFrame, position: str = "_pos") -> DataFrame
     return df.select("state", primary.alias("primary_health_centers"), *FACILITY_NUMERIC)
 
 
-def clean_labs(raw: DataFrame, types: Sequence[str] | None = LAB_TYPES) -> DataFrame:
-    """Lab counts per state and type, keys normalised before the pivot."""
+def clean_labs(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """Lab counts per state and type, keys normalised before the pivot.
+
+    Without `types`, every type in the data gets a column.
+    """
     labs = raw.select(normalize_key("state").alias("state"), "type")
     return count_pivot(labs, "state", "type", types)
 

@@ -24,7 +24,7 @@ from panelkit.operators.stages import (MedianImputer, ModeImputer, OneHotEncoder
                                        RobustScaler, ScalerModel, StandardScaler)
 from panelkit.operators.stats import f_score, pairwise_correlations, qcol
 from panelkit.plans.dimensions import training_table_job
-from panelkit.session import work_root
+from panelkit.sources.stages import stage_path
 
 LABEL = "target"
 KEYS = ["district", "dates"]
@@ -464,7 +464,7 @@ VARIANCE_FILTER_SQL = _fitted_long_sql() + (
 def engineer_features(df: DataFrame) -> DataFrame:
     """Add ratio and interaction features whose inputs are present.
 
-    tests_per_capita = cum_tests / (population + 1e-5);
+    tests_per_capita = daily_tests / (population + 1e-5);
     cases_per_capita = daily_positive_cases / (population + 1e-5);
     total_beds = sum of the bed counts present (null as 0);
     beds_per_1000 = total_beds / (population / 1000 + 1e-5);
@@ -473,8 +473,8 @@ def engineer_features(df: DataFrame) -> DataFrame:
     """
     have = set(df.columns)
     new: dict[str, Column] = {}
-    if {"cum_tests", "population"} <= have:
-        new["tests_per_capita"] = ratio("cum_tests", "population", eps=1e-5)
+    if {"daily_tests", "population"} <= have:
+        new["tests_per_capita"] = ratio("daily_tests", "population", eps=1e-5)
     if {"daily_positive_cases", "population"} <= have:
         new["cases_per_capita"] = ratio("daily_positive_cases", "population", eps=1e-5)
     beds = [c for c in ("rural_beds", "urban_beds", "public_beds") if c in have]
@@ -515,11 +515,15 @@ def prepare_features(df: DataFrame, label: str = LABEL, k: int | None = None,
 
 
 def prepare_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screened training rows; the kept feature list is recorded as a table."""
-    tt = training_table_job(spark, data_dir)
-    rows, kept = prepare_features(tt)
+    """Keys and label of the prepared rows.
+
+    The prepared table and the list of kept features are stored under the work root, in a folder
+    that depends on the input.
+    """
+    rows, kept = prepare_features(training_table_job(spark, data_dir))
+    folder = stage_path(spark, "prepared_features", data_dir)
     listing = spark.createDataFrame([(i, f) for i, f in enumerate(kept)],
                                     "position int, feature string")
-    listing.coalesce(1).write.mode("overwrite").parquet(
-        f"{work_root(spark)}/features/kept_features")
-    return rows
+    listing.coalesce(1).write.mode("overwrite").parquet(f"{folder}/kept_features")
+    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows").select("state", "district", "dates", LABEL)

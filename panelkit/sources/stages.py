@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder, such as a table of part files."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stage_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Folder of stage `name`, keyed by the inputs it was built from."""
     key = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:16]

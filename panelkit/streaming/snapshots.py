@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.sources.bulletins import (HISTORY_COLUMNS, consolidate, history_path,
                                         read_history)
-from panelkit.sources.tables import read_table
+from panelkit.sources.stages import is_folder
+from panelkit.sources.tables import read_table, table_path
 
 FILES_PER_TRIGGER = 16
 
@@ -41,10 +42,15 @@ def start_history_stream(spark: SparkSession, folder: str, pattern: str, lookup:
 
 
 def stream_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream over the snapshot table until caught up; return the history."""
+    """Run the stream over the snapshot table until caught up; return the history.
+
+    When the table is a folder, part files that arrive there later are read by the next run. A
+    single file is complete as it is, since a stream reads each file once.
+    """
     base = history_path(spark, "snapshot_stream", data_dir)
-    query = start_history_stream(spark, data_dir, "bulletin_snapshots.parquet",
-                                 read_table(spark, data_dir, "state_coordinates"),
+    table = table_path(data_dir, "bulletin_snapshots")
+    source = (table, "*.parquet") if is_folder(spark, table) else (data_dir, table.rsplit("/", 1)[-1])
+    query = start_history_stream(spark, *source, read_table(spark, data_dir, "state_coordinates"),
                                  f"{base}/history", f"{base}/checkpoint")
     query.awaitTermination()
     return read_history(spark, f"{base}/history").select(*HISTORY_COLUMNS)

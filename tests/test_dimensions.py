@@ -68,3 +68,10 @@ def test_training_table_labels_each_day_with_the_next_cumulative_count(spark, re
         got = g["target"].to_numpy()[:-1]
         for a, b in zip(got, nxt):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_every_lab_type_is_counted(spark):
+    labs = spark.createDataFrame([("Goa", "Mobile Laboratory"), ("Goa", "Private Laboratory"), ("Goa", None)],
+                                 "state string, type string")
+    assert dimensions.clean_labs(labs).first().asDict() == {
+        "state": "Goa", "Mobile Laboratory": 1, "Private Laboratory": 1}

@@ -115,3 +115,15 @@ def test_robust_scaler_interpolates_quantiles(spark):
     model = RobustScaler(["x"]).fit(df)
     assert model.getOrDefault("centers") == [3.0]
     assert model.getOrDefault("scales") == [3.5]
+
+
+def test_stream_job_reads_parts_that_arrive_later(spark, sf001, tmp_path):
+    snapshots_table = spark.read.parquet(os.path.join(sf001, "bulletin_snapshots.parquet"))
+    folder = str(tmp_path / "bulletin_snapshots.parquet")
+    spark.read.parquet(os.path.join(sf001, "state_coordinates.parquet")).write.parquet(
+        str(tmp_path / "state_coordinates.parquet"))
+    halves = [snapshots_table.where(f"hash(file_name) % 2 {sign} 0") for sign in ("=", "<>")]
+    halves[0].write.parquet(folder)
+    assert snapshots.stream_snapshots_job(spark, str(tmp_path)).count() == halves[0].count()
+    halves[1].write.mode("append").parquet(folder)
+    assert snapshots.stream_snapshots_job(spark, str(tmp_path)).count() == snapshots_table.count()

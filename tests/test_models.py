@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import evaluate, splits, svr
 from panelkit.operators.linear import fit_scaled_lasso, lasso_cd, pipeline_parts
 from panelkit.operators.stats import pairwise_correlations
+from panelkit.plans import features
 
 
 def _frame(spark, X, y=None):
@@ -262,3 +263,12 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_groups(spark):
     one = exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (4.0,), (9.0,)], "v double"),
                           [F.col("v")], [0.25, 0.5, 0.75])
     assert one[(None, 0)] == [1.75, 3.0, 5.25]
+
+
+def test_prepared_rows_and_kept_features(spark, sf001):
+    rows = features.prepare_features_job(spark, sf001)
+    assert rows.columns == ["state", "district", "dates", "target"]
+    stored = features.stage_path(spark, "prepared_features", sf001)
+    kept = [r.feature for r in spark.read.parquet(f"{stored}/kept_features").orderBy("position").collect()]
+    assert spark.read.parquet(f"{stored}/rows").columns == [*rows.columns, *kept]
+    assert rows.count() == features.training_table_job(spark, sf001).count()

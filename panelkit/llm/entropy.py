@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,11 @@ class ClassModel:
             self.mass[self.class_of[ending]] += tokens + 0.5 * distinct
         self.weights = np.zeros((ROWS, CLASSES), np.float32)
 
+    @cached_property
+    def shares(self) -> ContextShares:
+        """Kept with the trained model, so all tasks of a Python worker use the same table."""
+        return ContextShares(self)
+
     def contexts(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's class, and the three classes before it as one number."""
         own = self.own_class[tokens.word >> 48]
@@ -308,7 +314,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, log_n = shared.value
-        log_mass, shares = np.log10(model.mass), ContextShares(model)
+        log_mass, shares = np.log10(model.mass), model.shares
         for batch in batches:
             for first, last, tokens in read_tokens(batch.column(1)):
                 classes, context = model.contexts(tokens)

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelkit.operators.relational import checked_broadcast
 
 # Seeded hashes are folded to 63 bits so that range arithmetic never overflows.
 _MASK63 = (1 << 63) - 1
 _HIST_BUCKETS_LOG2 = 12
+#: Key ranges into which an ordered table of keys is cut.
+KEY_RANGES = 200
 
 
 def seeded_order(cols: Sequence[str], seed: int) -> F.Column:
@@ -86,6 +87,42 @@ def group_holdout(df: DataFrame, group: str, train_size: float = 0.8, seed: int
              .withColumn(out, F.coalesce(F.col(out), F.lit("test")))
 
 
+def key_ranges(df: DataFrame, key: str, out: str = "_range", ranges: int = KEY_RANGES) -> DataFrame:
+    """Adds the number of the key range each row falls into; ranges follow the key order.
+
+    The limits between ranges are a seeded sample of at most `ranges` keys, so
+    the ranges hold similar numbers of keys and no window over keys needs a
+    single task.
+    """
+    limits = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).distinct()
+              .orderBy(seeded_order([key], 0), key).limit(ranges).collect()]
+    if not limits:
+        return df.withColumn(out, F.lit(0))
+    kind = df.schema[key].dataType
+    return df.withColumn(out, F.size(F.filter(F.array(*[F.lit(v).cast(kind) for v in limits]),
+                                              lambda limit: limit <= F.col(key))))
+
+
+def totals_before(df: DataFrame, key: str, value: str, out: str, within: Sequence[str] = ()
+                  ) -> DataFrame:
+    """Adds the sum of `value` over the rows with a smaller key, per group of `within`.
+
+    Keys are unique in their group. Totals run inside key ranges; the window
+    over ranges sees one row for each.
+    """
+    blocks = [*within, "_range"]
+    before = (Window.unboundedPreceding, -1)
+    ranged = key_ranges(df, key)
+    over_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(*before)
+    starts = ranged.groupBy(*blocks).agg(F.sum(value).alias("_total")) \
+                   .select(*blocks, F.sum("_total").over(over_ranges).alias("_start"))
+    inside = Window.partitionBy(*blocks).orderBy(key).rowsBetween(*before)
+    zero = F.lit(0)
+    return (ranged.withColumn("_inside", F.sum(value).over(inside)).join(starts, blocks)
+                  .withColumn(out, F.coalesce("_start", zero) + F.coalesce("_inside", zero))
+                  .drop("_range", "_start", "_inside"))
+
+
 def row_positions(df: DataFrame, group: str, order: Sequence[str], out: str = "_pos"
                   ) -> DataFrame:
     """0-based position of each row in (group, *order) order, computed distributedly.
@@ -95,9 +132,7 @@ def row_positions(df: DataFrame, group: str, order: Sequence[str], out: str = "_
     computed on the per-group count table and joined back.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        group, (F.sum("_size").over(Window.orderBy(group).rowsBetween(
-            Window.unboundedPreceding, -1))).alias("_offset")).fillna(0, subset=["_offset"])
+    offsets = totals_before(sizes, group, "_size", "_offset").select(group, "_offset")
     w = Window.partitionBy(group).orderBy(*order)
     numbered = df.withColumn("_within", F.row_number().over(w) - 1)
     return (numbered.join(checked_broadcast(offsets), group)
@@ -122,19 +157,27 @@ def kfold_assign(df: DataFrame, group: str, order: Sequence[str], k: int = 5,
     return positioned.withColumn(out, contiguous_fold(F.col("_pos"), n, k)).drop("_pos")
 
 
-ASSIGN_SCHEMA = StructType([StructField("_group", StringType()),
-                            StructField("fold", IntegerType())])
+def fold_turns(groups: dict[int, int], k: int) -> list[tuple[int, list[int], list[int]]]:
+    """(size, first folds, repeated folds): where groups of each size go, in name order.
 
-
-def greedy_group_folds(sizes: Sequence[tuple[str, int]], k: int) -> dict[str, int]:
-    """Largest group first (ties by name) into the lightest fold (ties lowest)."""
-    heap = [(0, f) for f in range(1, k + 1)]
-    heapq.heapify(heap)
-    out = {}
-    for name, size in sorted(sizes, key=lambda t: (-t[1], t[0])):
-        load, f = heapq.heappop(heap)
-        out[name] = f
-        heapq.heappush(heap, (load + size, f))
+    `groups` maps a size to its number of groups. The largest groups go first,
+    each into the lightest fold (ties: the lowest number). As soon as the loads
+    differ by less than the size, equal groups fill the folds in a fixed turn.
+    """
+    loads = [(0, f) for f in range(1, k + 1)]
+    out = []
+    for size in sorted(groups, reverse=True):
+        left, first = groups[size], []
+        while left and max(loads) > (loads[0][0] + size, loads[0][1]):
+            load, f = heapq.heappop(loads)
+            first.append(f)
+            heapq.heappush(loads, (load + size, f))
+            left -= 1
+        turn = sorted(loads)
+        rounds, rest = divmod(left, k)
+        loads = [(load + size * (rounds + (i < rest)), f) for i, (load, f) in enumerate(turn)]
+        heapq.heapify(loads)
+        out.append((size, first, [f for _, f in turn]))
     return out
 
 
@@ -142,12 +185,17 @@ def group_kfold_assign(spark: SparkSession, df: DataFrame, group: str, k: int =
                        out: str = "fold") -> DataFrame:
     """Whole groups into k folds, balancing row counts greedily.
 
-    Only the per-group counts reach the Spark driver; the assignment comes back
-    as a small table joined on the group key.
+    Only the number of groups of each size reaches the Spark driver. A group's
+    fold follows from its rank by name among the groups of its size.
     """
-    sizes = [(r[0], r[1]) for r in
-             df.groupBy(group).count().toLocalIterator() if r[0] is not None]
-    assign = greedy_group_folds(sizes, k)
-    table = spark.createDataFrame(list(assign.items()), ASSIGN_SCHEMA) \
-                 .withColumnRenamed("_group", group).withColumnRenamed("fold", out)
+    sizes = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_size")) \
+              .withColumn("_one", F.lit(1))
+    groups = {r["_size"]: r["count"] for r in sizes.groupBy("_size").count().collect()}
+    turns = spark.createDataFrame(fold_turns(groups, k),
+                                  "_size long, _first array<int>, _turn array<int>")
+    rank, n_first = F.col("_rank"), F.size("_first")
+    fold = F.when(rank < n_first, F.get("_first", rank.cast("int"))) \
+            .otherwise(F.get("_turn", ((rank - n_first) % k).cast("int")))
+    table = totals_before(sizes, group, "_one", "_rank", within=["_size"]) \
+        .join(turns, "_size").select(group, fold.alias(out))
     return df.join(checked_broadcast(table), group, "left")

@@ -9,6 +9,7 @@ lineage of long plans.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+class ScratchTable:
+    """A table written once under the work root, to be dropped by the job that wrote it."""
+
+    def __init__(self, table: DataFrame, name: str) -> None:
+        self.spark = table.sparkSession
+        self.path = f"{work_root(self.spark)}/scratch/{name}-{uuid.uuid4().hex}"
+        table.write.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def drop(self) -> None:
+        fs, hpath = _hadoop_path(self.spark, self.path)
+        fs.delete(hpath, True)
+
+
 def stage_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Folder of stage `name`, keyed by the inputs it was built from."""
     key = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:16]

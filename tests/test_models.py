@@ -272,3 +272,60 @@ def test_prepared_rows_and_kept_features(spark, sf001):
     kept = [r.feature for r in spark.read.parquet(f"{stored}/kept_features").orderBy("position").collect()]
     assert spark.read.parquet(f"{stored}/rows").columns == [*rows.columns, *kept]
     assert rows.count() == features.training_table_job(spark, sf001).count()
+
+
+def test_group_folds_follow_the_greedy_order(spark):
+    import heapq
+    import random
+
+    from panelkit.operators import splits
+    rng = random.Random(3)
+    rows = [(f"d{g:03d}",) for g in rng.sample(range(700), 450) for _ in range(rng.choice([1, 2, 2, 7, 40]))]
+    counts = {}
+    for (name,) in rows:
+        counts[name] = counts.get(name, 0) + 1
+    heap, expected = [(0, f) for f in range(1, 6)], {None: None}
+    for name in sorted(counts, key=lambda n: (-counts[n], n)):
+        load, fold = heapq.heappop(heap)
+        expected[name] = fold
+        heapq.heappush(heap, (load + counts[name], fold))
+    df = spark.createDataFrame([*rows, (None,)], "g string")
+    out = splits.group_kfold_assign(spark, df, "g").collect()
+    assert len(out) == len(rows) + 1
+    assert {r["g"]: r["fold"] for r in out} == expected
+
+
+def test_row_positions_count_over_groups(spark):
+    from panelkit.operators import splits
+    rows = [(f"é{g * 37 % 500}", t) for g in range(500) for t in range(g % 3 + 1)]
+    out = splits.row_positions(spark.createDataFrame(rows, "g string, t int"), "g", ["t"]).collect()
+    assert [(r["g"], r["t"]) for r in sorted(out, key=lambda r: r["_pos"])] == sorted(rows)
+    assert sorted(r["_pos"] for r in out) == list(range(len(rows)))
+
+
+def test_boosted_trees_grow_deep_and_explain_their_predictions(spark):
+    import numpy as np
+
+    from panelkit.operators import boosting
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, 30, (600, 2)).astype(float)
+    y = np.where(x[:, 0] > 14, 5.0, 0.0) + x[:, 1] * (x[:, 0] > 20)
+    df = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))],
+                               "k int, a double, b double, y double")
+    base, trees = boosting.fit_boosted_trees(df, ["a", "b"], "y", ["k"], n_trees=6, max_depth=12,
+                                             learning_rate=0.9, subsample=1.0, colsample=1.0, alpha=0.0,
+                                             lam=1e-6)
+    scored = {r["k"]: r["p"] for r in df.select(
+        "k", boosting.predict_expression(base, trees, ["a", "b"], 12).alias("p")).collect()}
+    assert max(abs(scored[i] - y[i]) for i in scored) < 0.5
+    shap = boosting.tree_shap_values(df, ["a", "b"], ["k"], base, trees).collect()
+    sums = {}
+    for r in shap:
+        sums[r["k"]] = sums.get(r["k"], 0.0) + r["shap"]
+    mean = boosting.expected_value(base, trees)
+    assert len(shap) == 1200
+    assert all(abs(sums[k] + mean - scored[k]) < 1e-6 for k in scored)
+    rows = np.zeros_like(x)
+    for phi, row in zip(rows, x):
+        boosting.tree_shap_row(row, trees[0], phi)
+    assert np.allclose(boosting.tree_shap_matrix(x, trees[0]), rows)

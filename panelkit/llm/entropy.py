@@ -87,7 +87,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             for _, _, tokens in read_tokens(batch.column(0)):
                 words.append(tokens.word)
                 endings.append(tokens.ending)
-                if sum(map(len, words)) > 4_000_000:
+                if sum(map(len, words)) > 1_000_000:
                     yield counted()
         if words:
             yield counted()
@@ -210,7 +210,7 @@ def count_contexts(model: ClassModel, texts: DataFrame) -> DataFrame:
             for _, _, tokens in read_tokens(batch.column(0)):
                 classes, context = shared.value.contexts(tokens)
                 held.append(context * CLASSES + classes)
-                if sum(map(len, held)) > 8_000_000:
+                if sum(map(len, held)) > 2_000_000:
                     yield counted()
         if held:
             yield counted()

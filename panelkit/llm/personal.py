@@ -47,11 +47,25 @@ SPELLED_PAIR = re.compile(rf"{_DIGIT}[ ,-]+{_DIGIT}")
 
 _OPEN, _SHUT = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 BRACKETED = re.compile(rf"(?<=[\w.%+-]){_OPEN}(?:(at|@)|dot|\.){_SHUT}(?=\w)", re.IGNORECASE)
-#: A bare "at" counts only in an address that has a bare "dot" as well.
-WORDED = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?: +at +|@)[\w-]++(?:\.[\w-]++)* +dot +[\w-]++"
+WORDED = re.compile(r"(?<![\w.%+@-])[\w.%+-]++(?: +at +|@)[\w-]++(?:\.[\w-]++)* +dot +[\w-]++"
                     r"(?:(?: +dot +|\.)[\w-]++)*", re.IGNORECASE | re.ASCII)
+#: Words that stand before "at" and a site's name in plain sentences, so they are no local part.
+_BEFORE_SITE = """about accessed again all anything archived are article available back based be been blog book bought
+    browse buy call check click code data documentation download downloaded downloads event everything find follow for
+    found free be go going her here him hosted hosting is it join learn listed live located look looked looking looks me
+    more now online or order out page pages participate photos posted project published purchase purchased read register
+    released see seen shop sign site sold source start stay stop store them there this tickets today up us version video
+    visit was website were work worked working works write you"""
+#: A bare "at" before a domain with real dots: "jo at example.org", but not "see us at example.org/faq".
+WORDED_AT = re.compile(
+    r"(?<![\w.%+@-])(?!(?i:" + "|".join(_BEFORE_SITE.split()) + r") )(?=[0-9.%+-]*[A-Za-z_])[\w.%+-]++ +[Aa][Tt] +"
+    r"(?!(?i:www)\.)(?:[\w-]+\.)+(?!(?i:css|csv|exe|html?|java|jpg|js|json|pdf|php|png|txt|xml)\b)"
+    r"(?:[a-z]{2,}|[A-Z]{2,})(?![\w/@-]|\.\w)", re.ASCII)
+AT_DOMAIN = re.compile(r" at +[\w-]+\.[\w-]", re.ASCII)
 WORDED_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?: +dot +|\.)[0-9]{1,3}){3}(?![\w.])", re.IGNORECASE)
 WORDED_PART = re.compile(r" +(?:(at)|dot) +", re.IGNORECASE)
+#: Right beside a whole plain identifier, these are punctuation and not a hyphen of it.
+DASHES = ("–", "—")
 
 
 class Rewritten:
@@ -116,10 +130,10 @@ def _spell(match: re.Match[str]) -> str:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Spans found only after normalising, which overlap no plain one."""
+    """Spans found only after normalising; they may overlap plain ones, but reach beyond them."""
     lower = text.lower()
     odd = LOOKALIKE.search(text) is not None
-    if not (odd or " dot " in lower or SPELLED_PAIR.search(lower)
+    if not (odd or " dot " in lower or AT_DOMAIN.search(lower) or SPELLED_PAIR.search(lower)
             or any(c in text for c in "[({<") and BRACKETED.search(text)):
         return []
     out = Rewritten(text)
@@ -127,12 +141,21 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         out.replace(LOOKALIKE, lambda m: LOOKALIKES.get(m[0], ""))
     out.replace(SPELLED, _spell)
     out.replace(BRACKETED, lambda m: "@" if m[1] else ".")
-    for pattern in (WORDED, WORDED_IP):
+    for pattern in (WORDED, WORDED_AT, WORDED_IP):
         out.replace(pattern, lambda m: WORDED_PART.sub(lambda p: "@" if p[1] else ".", m[0]))
     if out.text == text:
         return []
-    found = [(out.first[a], kind, out.last[b - 1]) for a, kind, b in plain_spans(out.text)]
-    return [(a, kind, b) for a, kind, b in found if not any(a < y and x < b for x, _, y in plain)]
+    found = []
+    for a, kind, b in plain_spans(out.text):
+        a, b = out.first[a], out.last[b - 1]
+        for x, _, y in plain:
+            if a < x < b and text[a:x].rstrip().endswith(DASHES):
+                a = x
+            if a < y < b and text[y:b].lstrip().startswith(DASHES) and "." not in text[y:b]:
+                b = y
+        if not any(x <= a and b <= y for x, _, y in plain):
+            found.append((a, kind, b))
+    return found
 
 
 def _written(spans: list[Span]) -> str:
@@ -168,9 +191,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """Find identifiers in each whole text; positions are in characters, ends exclusive.
 
     Returns the id column; n_email, n_ip, n_card and n_phone, the counts of plain identifiers;
-    n_disguised, the number of further ones; plain_spans and spans, as kind:start:end joined by
-    commas, without and with the disguised ones. Null texts count as empty. Rows are independent
-    of each other.
+    n_disguised, the number of further ones, and of those with only a part in plain characters;
+    plain_spans and spans, as kind:start:end joined by commas, without and with the disguised ones.
+    Null texts count as empty. Rows are independent of each other.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = source.select("id").schema

@@ -36,6 +36,13 @@ def test_personal_data_and_masks(spark, odd_texts):
         "call plus one nine eight eight five five five two four eight five": ["phone:5:65"],
         "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ": ["email:0:14"],
         "look at this. Org dot": [],
+        "jо.smith@example.org": ["email:0:20", "email:2:20"],
+        "jo@mail.example.cоm": ["email:0:17", "email:0:19"],
+        "jo@mail.example (dot) org": ["email:0:15", "email:0:25"],
+        "ask jo at example.org today": ["email:4:21"],
+        "see us at example.org, or jo at example.org/faq; at noon.We": [],
+        "ask us—jo@example.org—today": ["email:7:21"],
+        "+1 988 555 2485 – 24 hours": ["phone:0:15"],
     }
     texts = [*odd_texts, *cases]
     docs = make_docs(spark, texts)
@@ -44,6 +51,7 @@ def test_personal_data_and_masks(spark, odd_texts):
     assert all(not got[k].spans for k in range(len(odd_texts)))
     masked = {r.doc_id: r.text for r in personal.mask_personal_data(docs).collect()}
     assert masked[len(odd_texts)] == "write to <EMAIL>."
+    assert masked[texts.index("jо.smith@example.org")] == masked[texts.index("jo@mail.example.cоm")] == "<EMAIL>"
     assert [masked[k] for k in range(len(odd_texts))] == odd_texts
 
 

@@ -12,36 +12,51 @@ from pyspark.sql import functions as F
 from panelkit.llm import decontaminate, near_copies, personal, pieces, quality
 from panelkit.llm.scratch import Scratch
 
-#: Ids up to this number are sent to all tasks, so that the texts needn't be shuffled.
-BROADCAST_IDS = 1_000_000
+ROW_KEY = "row_key"
+#: Keys up to this number are sent to all tasks, so that the texts needn't be shuffled.
+BROADCAST_KEYS = 1_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in `ids`."""
-    ids = Scratch(docs.sparkSession, "left-out").save(ids.select("doc_id").distinct(), "ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti") \
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in each row, written so that it never changes.
+
+    A doc_id may be missing or stand in several rows, so the stages decide and remove by this key.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    return Scratch(docs.sparkSession, "keyed").save(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row key isn't in `rows`."""
+    keys = Scratch(docs.sparkSession, "left-out").save(rows.select(ROW_KEY).distinct(), "keys")
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, ROW_KEY, "left_anti") \
         .select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return without(docs, quality.judge_quality(docs).filter("not kept"))
+    docs = with_keys(docs)
+    return without(docs, quality.judge_quality(docs, ROW_KEY).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id.
+    """Keep of each group of near copies the document with the smallest doc_id, one without only if none has any.
 
-    Rows that repeat a doc_id are the same document, of which one row stays.
+    Rows with the same doc_id but different texts are different documents.
     """
-    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return without(docs, near_copies.join_near_copies(docs).filter("doc_id <> class_id"))
+    docs = with_keys(docs)
+    classes = near_copies.join_near_copies(docs, ROW_KEY).select(ROW_KEY, "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = classes.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("class_id").agg(first.alias(ROW_KEY))
+    return without(docs, classes.join(kept.select(ROW_KEY), ROW_KEY, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
+    docs = with_keys(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontaminate.benchmark_overlaps(docs, benchmark))
+    return without(docs, decontaminate.benchmark_overlaps(docs, benchmark, id_column=ROW_KEY))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

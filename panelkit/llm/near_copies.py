@@ -11,7 +11,7 @@ many trees as the wanted recall takes. What is reported is checked on the full s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +44,37 @@ def path_survival(similarity: float, levels: int) -> float:
     return chance
 
 
+def missed(trees: int, similarity: float, levels: int = MOST_LEVELS) -> float:
+    """The chance that a pair this similar shares no node at the given level of any tree.
+
+    All trees sample the same signatures, so a pair that shares few tokens by chance is less likely
+    to meet in any of them. The chance is therefore averaged over the number of shared tokens. What
+    the roots sample is the same for all pairs, so it is counted and not estimated.
+    """
+    rows, chosen = sampled(words_of.seeds(trees, 4), TOKENS)
+    times = np.bincount(np.unique(np.stack([rows, chosen]), axis=1)[1])
+    times, total = times[times > 0], 0.0
+    for k in range(TOKENS + 1):
+        share = k / TOKENS
+        apart = np.prod(1 - share + share * (1 - path_survival(share, levels - 1)) ** times)
+        total += comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) * float(apart)
+    return total
+
+
 def trees_for(recall: float, similarity: float, levels: int = MOST_LEVELS) -> int:
     """Trees after which a pair at the threshold was together in some node with chance `recall`."""
-    return ceil(log(1 - recall) / log(1 - path_survival(similarity, levels)))
+    trees = 1
+    while missed(trees, similarity, levels) > 1 - recall:
+        trees += 1
+    return trees
+
+
+def sampled(nodes: np.ndarray, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the one or two tokens that each node samples, with the node's row."""
+    second = np.flatnonzero(words_of.mix64(nodes ^ np.uint64(0xA5A5)) >> 62 == 0)
+    rows = np.concatenate([np.arange(len(nodes)), second])
+    turn = np.concatenate([np.zeros(len(nodes), np.uint64), np.ones(len(second), np.uint64)])
+    return rows, (words_of.mix64(nodes[rows] + turn) % np.uint64(n_tokens)).astype(np.int64)
 
 
 def children(nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +82,9 @@ def children(nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     What a node samples depends on the node alone, so all of its sets use the same tokens.
     """
-    second = np.flatnonzero(words_of.mix64(nodes ^ np.uint64(0xA5A5)) >> 62 == 0)
-    rows = np.concatenate([np.arange(len(nodes)), second])
-    turn = np.concatenate([np.zeros(len(nodes), np.uint64), np.ones(len(second), np.uint64)])
-    chosen = words_of.mix64(nodes[rows] + turn) % np.uint64(tokens.shape[1])
-    value = tokens[rows, chosen.astype(np.int64)].astype(np.uint64)
-    return words_of.mix64(nodes[rows] ^ words_of.mix64((value << 8) + chosen + np.uint64(1))), rows
+    rows, chosen = sampled(nodes, tokens.shape[1])
+    value = tokens[rows, chosen].astype(np.uint64)
+    return words_of.mix64(nodes[rows] ^ words_of.mix64((value << 8) + chosen.astype(np.uint64) + np.uint64(1))), rows
 
 
 def signatures(sets: list[np.ndarray], n_tokens: int = TOKENS) -> np.ndarray:
@@ -291,10 +316,12 @@ def join_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     classes = scratch.save(classes, "classes")
     sets = classes.select(F.col("copy_of").alias("id"), "tokens", "copies")
     found = scratch.save(_nodes_to_compare(sets, scratch, trees_for(recall, similarity)), "found")
+    scratch.drop(*(name for name in scratch.made if name.startswith(("paths-", "sizes-"))))
     members = found.groupBy("id").agg(F.collect_list(F.struct("node", "size")).alias("found")) \
         .join(sets.select("id", "copies"), "id")
     full = _full_sets(source, found.select("id").distinct(), width).dropDuplicates(["id"])
     links = scratch.save(_links(members.join(full, "id"), similarity), "links")
+    scratch.drop("found")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     per_set = links.groupBy("id").agg(F.sum("links").alias("links")).join(
         groups.withColumnRenamed("node", "id"), "id", "left").withColumnRenamed("id", "copy_of")

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from panelkit.llm import near_copies
+from panelkit.llm import text as words_of
 from panelkit.llm.components import connected_components
 
 from .conftest import make_docs
@@ -66,6 +67,24 @@ def test_more_trees_for_deeper_paths():
     assert near_copies.trees_for(0.999, 0.8, 6) > near_copies.trees_for(0.9, 0.8, 3)
 
 
+def test_pairs_at_the_threshold_meet_in_deep_nodes():
+    """Made-up signatures, of which each pair shares every token with the same chance."""
+    draw, n = np.random.default_rng(7), 20_000
+    left, right = draw.integers(0, 2**32, (2, n, near_copies.TOKENS), np.uint32)
+    right = np.where(draw.random(left.shape) < 0.8, left, right)
+    met = np.zeros(n, bool)
+    for root in words_of.seeds(near_copies.trees_for(0.999, 0.8), 4):
+        sides = []
+        for tokens in (left, right):
+            nodes, rows = np.full(n, root), np.arange(n)
+            for _ in range(near_copies.MOST_LEVELS):
+                nodes, at = near_copies.children(nodes, tokens[rows])
+                rows = rows[at]
+            sides.append(np.stack([rows.astype(np.uint64), nodes], axis=1).copy().view("u8,u8").ravel())
+        met[np.intersect1d(*sides)["f0"].astype(int)] = True
+    assert (~met).mean() <= 0.001
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -316,7 +316,11 @@ def join_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     classes = scratch.save(classes, "classes")
     sets = classes.select(F.col("copy_of").alias("id"), "tokens", "copies")
     found = scratch.save(_nodes_to_compare(sets, scratch, trees_for(recall, similarity)), "found")
-    scratch.drop(*(name for name in scratch.made if name.startswith(("paths-", "sizes-"))))
+    # The tokens, a large part of these tables, have served their purpose.
+    signed = scratch.save(signed.drop("tokens"), "signed-keys")
+    classes = scratch.save(classes.drop("tokens"), "class-keys")
+    sets = classes.select(F.col("copy_of").alias("id"), "copies")
+    scratch.drop("signed", "classes", *(name for name in scratch.made if name.startswith(("paths-", "sizes-"))))
     members = found.groupBy("id").agg(F.collect_list(F.struct("node", "size")).alias("found")) \
         .join(sets.select("id", "copies"), "id")
     full = _full_sets(source, found.select("id").distinct(), width).dropDuplicates(["id"])

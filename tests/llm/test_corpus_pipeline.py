@@ -14,7 +14,7 @@ def test_stages_tell_rows_without_or_with_equal_ids_apart(spark, tmp_path):
             (None, good[4]), (None, good[5]), (None, good[5]), (None, "too short"), (None, f"{good[6]} {passage}")]
     docs = spark.createDataFrame([(k, t, "en", "web", len(t), "x", 1, None) for k, t in rows], SCHEMA)
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for stage in (corpus_pipeline.apply_quality_rules, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_contaminated):
+    for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path))
     kept = [(None, good[0]), (None, good[1]), (7, good[2]), (7, good[3]), (8, good[4]), (None, good[5])]
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((k or 0, t) for k, t in kept)

@@ -110,5 +110,25 @@ def test_licences_match_brute_force(spark, odd_texts):
     assert got[len(odd_texts), "MIT"][1:] == (1, 1)
 
 
+def test_licences_inside_lines_and_of_one_family(spark):
+    """Made-up sentences around common notices."""
+    cases = {
+        "Copyright 2024 Acme Inc. All rights reserved.": {"all-rights-reserved"},
+        "Hello.\nThis project is released under the MIT License. Enjoy it.": {"MIT"},
+        "Licensed under the MIT License.": {"MIT"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "It comes under the GNU Lesser General Public License, version 3, as is.": {"LGPL-3.0"},
+        "Some words. " + licences.TEMPLATES["BSD-3-Clause-text"] + " More words.": {"BSD-3-Clause-text"},
+        "Use it under the terms that we agreed on.": set(),
+    }
+    found = {text: set() for text in cases}
+    for row in licences.scan_licences(make_docs(spark, list(cases))).collect():
+        found[list(cases)[row.doc_id]].add(row.licence)
+    assert found == cases
+    many = {f"made-up-{k}": f"under the made up terms of w{k}" for k in range(130)}
+    got = licences.scan_licences(make_docs(spark, ["a b\nunder the made up terms of w129 c"]), many).collect()
+    assert [(r.licence, r.dice, r.first_line, r.last_line) for r in got] == [("made-up-129", 1.0, 1, 1)]
+
+
 def test_word_hashes_tell_words_apart():
     assert len(np.unique(word_hashes(" ".join(f"{a}{b}" for a in "abcxyz" for b in range(500))))) == 3000

@@ -329,3 +329,8 @@ def test_boosted_trees_grow_deep_and_explain_their_predictions(spark):
     for phi, row in zip(rows, x):
         boosting.tree_shap_row(row, trees[0], phi)
     assert np.allclose(boosting.tree_shap_matrix(x, trees[0]), rows)
+
+
+def test_boosters_grow_all_trees_of_the_recorded_folds():
+    from panelkit.plans import learners
+    assert (learners.BOOST_PARAMS["maxIter"], learners.REG_BOOST_PARAMS["n_trees"]) == (900, 131)

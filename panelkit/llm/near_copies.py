@@ -5,12 +5,15 @@ a signature of min-hash tokens, of which two sets share about as many as their c
 From a common root, every node of a tree samples one or two tokens, and sets that share a sampled
 token go on to the same child. Similar sets stay together along some path while others part soon.
 Small nodes are compared by brute force, larger ones are split further. All this is done for as
-many trees as the wanted recall takes. What is reported is checked on the full sets.
+many trees as the wanted recall takes. Large groups of near copies, which would fill nodes of every
+tree with the same pairs, are taken out as blocks and compared once. What is reported is checked on
+the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -27,8 +30,8 @@ WIDTH, SIMILARITY, RECALL = 5, 0.8, 0.999
 TOKENS, FIRST_LEVELS, MOST_LEVELS = 64, 3, 6
 #: Sets in a node that are compared by one task; a larger node is compared in tiles of this size.
 NODE_SIZE = 256
-#: Hashes of candidate ids go into a bit table of at most this size, in bits.
-MOST_BITS = 1 << 30
+#: Tables of ids and nodes with at most this many rows are sent to all tasks; larger ones are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 
 
 def path_survival(similarity: float, levels: int) -> float:
@@ -127,7 +130,10 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _descend(rows: DataFrame, trees: int, levels: int) -> DataFrame:
-    """(node, id, tokens) after more levels, from `node` or, if there is none, from the roots."""
+    """(node, id, tokens) after more levels, from `node` or, if there is none, from the roots.
+
+    From the roots, tokens are left out, and a set that reaches a node on two paths counts once.
+    """
     from_roots = "node" not in rows.columns
     rows = rows.select("id", "tokens", *([] if from_roots else ["node"]))
     schema = rows.select("id").schema.add("node", "long").add("tokens", "binary")
@@ -146,6 +152,9 @@ def _descend(rows: DataFrame, trees: int, levels: int) -> DataFrame:
                 for _ in range(levels):
                     nodes, rows_of = children(nodes, tokens[at])
                     at = at[rows_of]
+                if from_roots:
+                    once = np.unique(words_of.mix64(nodes) + at.astype(np.uint64), return_index=True)[1]
+                    nodes, at = nodes[once], at[once]
                 held = part.column(1).take(pa.array(at)) if not from_roots else pa.nulls(len(at), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at)), pa.array(nodes.view(np.int64)), held], names=schema.names)
@@ -153,60 +162,77 @@ def _descend(rows: DataFrame, trees: int, levels: int) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """The table, sent to all tasks if it is small enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _blocks(paths: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, block): sets of large nodes that share half of their tokens with the node's first set, the block.
+
+    A large group of near copies fills many nodes of every tree with much the same sets. As a block, its
+    pairs are compared once.
+    """
+    large = paths.filter(F.col("size") > NODE_SIZE)
+    hubs = large.groupBy("node").agg(F.min("id").alias("block"))
+    pairs = large.select("node", "id").join(_sent(hubs), "node").select("id", "block").distinct()
+    pairs = pairs.join(sets.select("id", "tokens"), "id").join(
+        sets.select(F.col("id").alias("block"), F.col("tokens").alias("others")), "block")
+    schema = pairs.select("id", "block").schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, others = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, TOKENS)
+                           for c in ("tokens", "others"))
+            near = pa.array(2 * (own == others).sum(axis=1) >= TOKENS)
+            yield batch.select(schema.names).filter(near)
+
+    return pairs.mapInArrow(run, schema).groupBy("id").agg(F.min("block").alias("block"))
+
+
 def _nodes_to_compare(sets: DataFrame, scratch: Scratch, trees: int) -> DataFrame:
     """(node, id, size): the sets of every node that is to be compared by brute force."""
-    paths = scratch.save(_descend(sets, trees, FIRST_LEVELS).select("node", "id").distinct(), "paths-0")
-    found, level = [], FIRST_LEVELS
-    while True:
+    roots = _descend(sets, trees, FIRST_LEVELS).select("node", "id")
+    sizes = roots.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes = scratch.save(sizes, "sizes")
+    paths = scratch.save(roots.join(_sent(sizes), "node"), f"paths-{FIRST_LEVELS}")
+    blocks = scratch.save(_blocks(paths, sets), "blocks")
+    whole = blocks.groupBy("block").agg(F.count("*").alias("size")).filter("size > 1")
+    found = [blocks.join(_sent(whole), "block").select(F.xxhash64("block").alias("node"), "id", "size")]
+    blocks = _sent(blocks)
+    for level in range(FIRST_LEVELS, MOST_LEVELS + 1):
         both = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in (0, 1)]
-        sizes = paths.groupBy("node").agg(F.count("*").alias("size"), *both).filter("size > 1")
-        sizes = scratch.save(sizes, f"sizes-{level}")
-        ready = sizes if level == MOST_LEVELS else sizes.filter(F.col("size") <= NODE_SIZE)
+        nodes = paths.join(blocks, "id", "left").groupBy("node").agg(
+            F.count("*").alias("size"), *both, F.count("block").alias("in_blocks"), F.min("block").alias("first"),
+            F.max("block").alias("last"))
+        # The pairs of a node that lies within a block are compared there.
+        apart = (F.col("in_blocks") < F.col("size")) | (F.col("first") < F.col("last"))
+        nodes = scratch.save(nodes.filter((F.col("size") > 1) & apart), f"nodes-{level}")
+        ready = nodes if level == MOST_LEVELS else nodes.filter(F.col("size") <= NODE_SIZE)
         # Many nodes hold the same sets; one of each kind is enough.
         kinds = ready.groupBy("size", "members_0", "members_1").agg(F.min("node").alias("node"))
-        found.append(paths.join(kinds.select("node", "size"), "node"))
-        large = sizes.filter(F.col("size") > NODE_SIZE).select("node")
+        found.append(paths.select("node", "id").join(_sent(kinds.select("node", "size")), "node")
+                     .select("node", "id", "size"))
+        large = nodes.filter(F.col("size") > NODE_SIZE).select("node")
         if level == MOST_LEVELS or large.isEmpty():
             break
-        level += 1
-        open_paths = paths.join(large, "node").join(sets.select("id", "tokens"), "id")
-        paths = scratch.save(_descend(open_paths, trees, 1).select("node", "id").distinct(), f"paths-{level}")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
-    return out
-
-
-def _id_bits(ids: DataFrame) -> np.ndarray:
-    """A table that has a bit set for the hash of every id; its size is bounded."""
-    bits = min(MOST_BITS, 1 << max(15, (16 * ids.count()).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1  # the bitmap functions count from 1
-    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = np.zeros(bits // 8 + 4096, np.uint8)
-    for part, held in rows.toLocalIterator():
-        table[(part - 1) * 4096:part * 4096] = np.frombuffer(held, np.uint8)
-    return table[:bits // 8]
+        open_paths = paths.select("node", "id").join(_sent(large), "node").join(sets.select("id", "tokens"), "id")
+        paths = scratch.save(_descend(open_paths, trees, 1).select("node", "id").distinct(), f"paths-{level + 1}")
+    return reduce(DataFrame.unionAll, found)
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, grams) of the wanted texts; most others are passed over before they are hashed."""
-    table = _id_bits(ids)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    """(id, grams) of the wanted texts."""
     schema = docs.select("id").schema.add("grams", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
-            wanted = np.flatnonzero(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-            batch = batch.take(pa.array(wanted))
             for first, sets in _gram_sets(batch.column(1), width):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
                     names=schema.names)
 
-    placed = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(len(table) * 8)).alias("place"))
-    return placed.mapInArrow(run, schema).join(ids, "id", "left_semi")
+    return docs.join(_sent(ids), "id", "left_semi").select("id", "text").mapInArrow(run, schema)
 
 
 def common_grams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -320,7 +346,7 @@ def join_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     signed = scratch.save(signed.drop("tokens"), "signed-keys")
     classes = scratch.save(classes.drop("tokens"), "class-keys")
     sets = classes.select(F.col("copy_of").alias("id"), "copies")
-    scratch.drop("signed", "classes", *(name for name in scratch.made if name.startswith(("paths-", "sizes-"))))
+    scratch.drop("signed", "classes", *(name for name in scratch.made if name.startswith(("paths-", "nodes-", "sizes", "blocks"))))
     members = found.groupBy("id").agg(F.collect_list(F.struct("node", "size")).alias("found")) \
         .join(sets.select("id", "copies"), "id")
     full = _full_sets(source, found.select("id").distinct(), width).dropDuplicates(["id"])

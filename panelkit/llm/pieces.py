@@ -14,9 +14,10 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 SPACE = "▁"
-#: Words remembered by each Python worker, and the longest word that is remembered.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 40
+#: Words remembered by each Python worker, the longest word that is remembered, and token pairs. Together
+#: they take some 200 MB at most.
+REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 500_000, 40, 1 << 17
 
 
 class PieceEncoder:
@@ -52,8 +54,8 @@ class PieceEncoder:
         self.units = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+").findall
         if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
             self.units = lambda text: [text] if text else []
-        self.fits = lru_cache(1 << 19)(self._fits)
-        self.known: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
+        self.known: dict[str, str] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until none can be merged."""
@@ -84,25 +86,26 @@ class PieceEncoder:
         tokens: list[str] = []
         choice = [-1] * size
         failed = bytearray(size // 8 + 1)
-        at = 0
+        at, before, fits = 0, "", self.fits
         choice[0] = len(longest[0]) - 1
         while at < size:
-            before = tokens[-1] if tokens else ""
             k, here = choice[at], longest[at]
             while k >= 0:
                 end = at + len(here[k])
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, here[k]):
+                if not failed[end >> 3] >> (end & 7) & 1 and fits(before, here[k]):
                     break
                 k -= 1
             if k >= 0:
                 choice[at] = k
-                tokens.append(here[k])
+                before = here[k]
+                tokens.append(before)
                 at = end
                 if at < size:
                     choice[at] = len(longest[at]) - 1
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(tokens.pop())
+                before = tokens[-1] if tokens else ""
         return tokens
 
     def to_ids(self, tokens: Iterable[str]) -> tuple[int, ...]:
@@ -117,12 +120,11 @@ class PieceEncoder:
                 out.append(self.library.unk_id())
         return tuple(out)
 
-    def unit(self, word: str) -> tuple[tuple[int, ...], str]:
-        """Ids of a word, also as text; short words are remembered."""
+    def unit(self, word: str) -> str:
+        """Ids of a word in decimal, joined by commas; short words are remembered."""
         found = self.known.get(word)
         if found is None:
-            ids = self.to_ids(self.split(word))
-            found = ids, ",".join(map(str, ids))
+            found = ",".join(map(str, self.to_ids(self.split(word))))
             if len(word) <= REMEMBERED_CHARS:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
@@ -135,7 +137,8 @@ class PieceEncoder:
         found = list(map(self.known.get, words))
         if None in found:
             found = [f or self.unit(word) for f, word in zip(found, words, strict=True)]
-        return list(chain.from_iterable([f[0] for f in found])), ",".join([f[1] for f in found])
+        written = ",".join(found)
+        return np.fromstring(written, np.int32, sep=",").tolist() if written else [], written
 
 
 @lru_cache(2)

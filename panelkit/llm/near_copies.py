@@ -323,7 +323,7 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def join_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
-                     similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+                     similarity: float = SIMILARITY, recall: float = RECALL, scratch: Scratch | None = None) -> DataFrame:
     """One row per text: the id, class_id, copy_of and n_links.
 
     Texts link when their sets of `width`-word runs have a Jaccard coefficient of at least
@@ -331,9 +331,9 @@ def join_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts with the same set, and n_links the number of other texts that the text links to. A text
     with fewer words counts as one run. Null texts and texts without a word link to nothing.
     Rows that repeat an id count as texts of their own. Links between equal sets are all found,
-    others with a chance of at least `recall` each.
+    others with a chance of at least `recall` each. The result rests on tables of `scratch`.
     """
-    scratch = Scratch(docs.sparkSession, "near-copies")
+    scratch = scratch or Scratch(docs.sparkSession, "near-copies")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = scratch.save(_signed(source, width), "signed")
     key = ["grams", "sum_a", "sum_b"]

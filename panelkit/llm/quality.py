@@ -154,15 +154,17 @@ def bulk_estimates(vectors: DataFrame, refinements: int = REFINEMENTS) -> DataFr
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   language_column: str = "lang", source_column: str = "source",
-                  most_distance: float = MOST_DISTANCE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+                  most_distance: float = MOST_DISTANCE, least_texts: int = LEAST_TEXTS,
+                  scratch: Scratch | None = None) -> DataFrame:
     """One row per text: the id, its statistics, base_failed, kept and distance.
 
     base_failed: fewer than ten words, or over a fifth of them in repeated windows. Other texts
     are kept unless their squared distance exceeds `most_distance`. Sources with too few texts in
     a language are described together; if these are too few as well, distance is null and only
-    the fixed rules count. Null languages and sources are groups like any other.
+    the fixed rules count. Null languages and sources are groups like any other. The result rests
+    on tables of `scratch`.
     """
-    scratch = Scratch(docs.sparkSession, "quality")
+    scratch = scratch or Scratch(docs.sparkSession, "quality")
     source = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"),
                          F.col(source_column).alias("origin"), F.col(text_column).alias("text"))
     measured = text_statistics(source).withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (

@@ -202,12 +202,10 @@ def _nodes_to_compare(sets: DataFrame, scratch: Scratch, trees: int) -> DataFram
     blocks = _sent(blocks)
     for level in range(FIRST_LEVELS, MOST_LEVELS + 1):
         both = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in (0, 1)]
-        nodes = paths.join(blocks, "id", "left").groupBy("node").agg(
-            F.count("*").alias("size"), *both, F.count("block").alias("in_blocks"), F.min("block").alias("first"),
-            F.max("block").alias("last"))
+        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), *both).filter("size > 1")
+        inside = paths.join(blocks, "id").groupBy("node", "block").agg(F.count("*").alias("size"))
         # The pairs of a node that lies within a block are compared there.
-        apart = (F.col("in_blocks") < F.col("size")) | (F.col("first") < F.col("last"))
-        nodes = scratch.save(nodes.filter((F.col("size") > 1) & apart), f"nodes-{level}")
+        nodes = scratch.save(nodes.join(inside, ["node", "size"], "left_anti"), f"nodes-{level}")
         ready = nodes if level == MOST_LEVELS else nodes.filter(F.col("size") <= NODE_SIZE)
         # Many nodes hold the same sets; one of each kind is enough.
         kinds = ready.groupBy("size", "members_0", "members_1").agg(F.min("node").alias("node"))

@@ -31,6 +31,8 @@ SHARE, SAMPLE_LEAST = 0.125, 2
 MOST_BITS = 1 << 28
 #: Hashes that a task gathers before it counts them.
 GATHERED = 1 << 22
+#: Blocks of about a megabyte of text whose phrases are added up before they are spelt.
+SPELT_BLOCKS = 24
 
 #: Bytes that end a piece of text (.,;:!? and line ends), and all bytes between words.
 ENDS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
@@ -42,11 +44,11 @@ Wanted = Callable[[Hashes, list[np.ndarray]], list[np.ndarray]]
 
 def phrase_hashes(words: np.ndarray, pieces: np.ndarray, most: int) -> tuple[Hashes, list[np.ndarray]]:
     """For 1 to `most` words: the hash of the phrase at each word, and whether it lies within a piece."""
-    hashes, whole = [words_of.mix64(words)], [np.ones(len(words), bool)]
+    hashes, whole = [words], [np.ones(len(words), bool)]
     for n in range(1, most):
         longer, fits = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
         if n < len(words):
-            longer[:-n] = words_of.mix64(hashes[-1][:-n] * np.uint64(words_of.STEP) + words[n:])
+            longer[:-n] = hashes[-1][:-n] * np.uint64(words_of.STEP) + words[n:]
             fits[:-n] = pieces[:-n] == pieces[n:]
         hashes.append(longer)
         whole.append(fits)
@@ -127,27 +129,40 @@ def _grown(tables: list[np.ndarray]) -> Wanted:
 
 def _spell(texts: DataFrame, most: int, table: np.ndarray) -> DataFrame:
     """(language, phrase, size, n) of the phrases whose hashes are in the table; size 0 counts all words."""
+    def counted(languages: pa.Array, blocks: list[tuple], found: list[np.ndarray]) -> pa.RecordBatch:
+        """Add up the counts of several blocks, so that each phrase is spelt once."""
+        found = np.concatenate(found, axis=1)
+        _, first, member = np.unique(found[0], return_index=True, return_inverse=True)
+        n = np.zeros(len(first), np.int64)
+        np.add.at(n, member, found[5])
+        _, block, at, size, row, _ = found[:, first]
+        phrases = []
+        for k, a, words in zip(block.tolist(), at.tolist(), size.tolist(), strict=True):
+            held, starts, ends = blocks[k]
+            phrases.append(b" ".join([held[starts[j]:ends[j]] for j in range(a, a + words)]).decode())
+        return pa.RecordBatch.from_arrays([languages.take(pa.array(row)), pa.array(phrases, pa.string()),
+                                           pa.array(size.astype(np.int32)), pa.array(n)],
+                                          names=["language", "phrase", "size", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            blocks, found, codes = [], [], batch.column(1).to_numpy()
             for data, starts, ends, row, hashes, whole in _phrases(batch, most):
-                held = data.tobytes()
-                at, size, n = [], [], []
-                for k, (h, fits) in enumerate(zip(hashes, whole, strict=True), 1):
+                for size, (h, fits) in enumerate(zip(hashes, whole, strict=True), 1):
                     places = np.flatnonzero(fits & _held(table, h))
-                    _, first, count = np.unique(h[places], return_index=True, return_counts=True)
-                    at.append(places[first])
-                    size.append(np.full(len(first), k, np.int32))
-                    n.append(count)
-                spelt = [" ".join(held[starts[a + j]:ends[a + j]].decode() for j in range(k))
-                         for k, places in enumerate(at, 1) for a in places.tolist()]
-                languages = batch.column(2)
-                yield pa.RecordBatch.from_arrays(
-                    [languages.take(pa.array(row[np.concatenate(at)])), pa.array(spelt, pa.string()),
-                     pa.array(np.concatenate(size)), pa.array(np.concatenate(n))], names=["language", "phrase", "size", "n"])
-                _, first, count = np.unique(batch.column(1).to_numpy()[row], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [languages.take(pa.array(row[first])), pa.array([""] * len(first), pa.string()),
-                     pa.array(np.zeros(len(first), np.int32)), pa.array(count)], names=["language", "phrase", "size", "n"])
+                    h, first, n = np.unique(h[places], return_index=True, return_counts=True)
+                    at, same = places[first], np.ones(len(h), np.int64)
+                    found.append(np.stack([h.view(np.int64), same * len(blocks), at, same * size, row[at], n]))
+                # All words of a language count as a phrase without words.
+                h, first, n = np.unique(codes[row], return_index=True, return_counts=True)
+                none = np.zeros(len(h), np.int64)
+                found.append(np.stack([h, none, none, none, row[first], n]))
+                blocks.append((data.tobytes(), starts, ends))
+                if len(blocks) == SPELT_BLOCKS:
+                    yield counted(batch.column(2), blocks, found)
+                    blocks, found = [], []
+            if found:
+                yield counted(batch.column(2), blocks, found)
 
     return texts.mapInArrow(run, "language string, phrase string, size int, n long") \
         .groupBy("language", "phrase", "size").agg(F.sum("n").alias("n"))

@@ -166,6 +166,12 @@ def merged_panel(panel: DataFrame, profile: DataFrame, facilities: DataFrame,
     return join_dimensions(panel, [profile, facilities, labs], "state")
 
 
+def repaired_panel(merged: DataFrame) -> DataFrame:
+    """The merged panel with negative daily counts repaired and the cumulative count rebuilt from them."""
+    df = series.repair_negatives(merged, "district", "dates", "daily_positive_cases")
+    return series.running_total(df, "district", "dates", "daily_positive_cases", out="cum_positive_cases")
+
+
 def training_table(merged: DataFrame, label_source: str = "cum_positive_cases",
                    exclude_states: Sequence[str] = (), leaky: Sequence[str] = LEAKY_COLUMNS
                    ) -> DataFrame:
@@ -177,10 +183,7 @@ def training_table(merged: DataFrame, label_source: str = "cum_positive_cases",
     row's cumulative count and unlabelled last rows are dropped. All four window
     steps share one exchange and sort.
     """
-    df = series.repair_negatives(merged, "district", "dates", "daily_positive_cases")
-    df = series.running_total(df, "district", "dates", "daily_positive_cases",
-                              out="cum_positive_cases")
-    df = series.lead_target(df, "district", "dates", label_source, out="target")
+    df = series.lead_target(repaired_panel(merged), "district", "dates", label_source, out="target")
     df = df.drop(*leaky)
     if exclude_states:
         df = df.where(~F.coalesce(F.col("state").isin(list(exclude_states)), F.lit(False)))

@@ -24,7 +24,8 @@ from panelkit.operators.stages import (MedianImputer, ModeImputer, OneHotEncoder
                                        RobustScaler, ScalerModel, StandardScaler)
 from panelkit.operators.stats import f_score, pairwise_correlations, qcol
 from panelkit.plans.dimensions import training_table_job
-from panelkit.sources.stages import stage_path
+from panelkit.sources.stages import path_exists, stage_path
+from panelkit.sources.tables import table_path
 
 LABEL = "target"
 KEYS = ["district", "dates"]
@@ -192,10 +193,17 @@ def preprocess(df: DataFrame, model: PipelineModel, keys: Sequence[str] = KEYS)
     return df.select(*keys, F.array(*[c.cast("double") for c in cols.values()]).alias("features"))
 
 
+def fitted_preprocessing(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The preprocessing fitted on all training rows, saved once under the work root."""
+    path = stage_path(spark, "preprocessing", table_path(data_dir, "daily_metrics"))
+    if not path_exists(spark, f"{path}/metadata"):
+        tt = training_table_job(spark, data_dir)
+        fit_preprocessing(tt, feature_columns(tt), CATEGORICAL).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def preprocess_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tt = training_table_job(spark, data_dir)
-    model = fit_preprocessing(tt, feature_columns(tt), CATEGORICAL)
-    return preprocess(tt, model)
+    return preprocess(training_table_job(spark, data_dir), fitted_preprocessing(spark, data_dir))
 
 
 LINEAGE_SCHEMA = StructType([StructField("position", IntegerType()),

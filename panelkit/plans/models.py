@@ -21,10 +21,12 @@ from panelkit.operators import evaluate, splits
 from panelkit.operators.linear import (fit_scaled_lasso, fold_complement_fits, lasso_path,
                                        mean_squared_error, pipeline_parts, predict_by_fold,
                                        prediction_of)
-from panelkit.operators.stages import MedianImputer, StandardScaler, composed_prediction
+from panelkit.operators.stages import (MedianImputer, ScalerModel, StandardScaler,
+                                       composed_prediction)
 from panelkit.operators.stats import GramStats, gram_by_group, qcol
-from panelkit.plans.dimensions import training_table_job
-from panelkit.plans.features import KEYS, LABEL, feature_columns
+from panelkit.plans.dimensions import merged_panel_job, repaired_panel, training_table_job
+from panelkit.plans.features import (KEYS, LABEL, feature_columns, fitted_preprocessing,
+                                     preprocessed_columns)
 from panelkit.sources.stages import cached_stage, path_exists, stage_path
 from panelkit.sources.tables import table_path
 
@@ -200,6 +202,24 @@ def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(training_table_job(spark, data_dir), fitted_lasso(spark, data_dir))
 
 
+def next_day_forecast(merged: DataFrame, model: PipelineModel, group: str = GROUP) -> DataFrame:
+    """The model's forecast from the last row of each district, which training has to leave out.
+
+    Returns district, state, dates and the rebuilt cumulative count of that row, and the forecast of
+    the count one row later.
+    """
+    rows = repaired_panel(merged)
+    later = F.lead(F.lit(True)).over(Window.partitionBy(group).orderBy("dates"))
+    last = rows.withColumn("_later", later).where(F.col("_later").isNull())
+    return last.select(group, "state", "dates", F.col("cum_positive_cases").cast("double").alias("cum_positive_cases"),
+                       composed_prediction(model.stages).alias("forecast"))
+
+
+def next_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of all districts by the Lasso fitted on the training table."""
+    return next_day_forecast(merged_panel_job(spark, data_dir), fitted_lasso(spark, data_dir))
+
+
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, write the model, read it back and score with the reloaded copy."""
     tt = training_table_job(spark, data_dir)
@@ -264,28 +284,33 @@ def coefficient_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_importance(spark, fitted_lasso(spark, data_dir))
 
 
-def linear_shap(df: DataFrame, model: PipelineModel, background: DataFrame | None = None,
-                keys: Sequence[str] = KEYS) -> DataFrame:
+def linear_shap(df: DataFrame, model: PipelineModel, preprocessing: PipelineModel,
+                background: DataFrame | None = None, keys: Sequence[str] = KEYS) -> DataFrame:
     """SHAP values of a linear pipeline: coefficient * (value - background mean).
 
-    Values are the model's preprocessed inputs. The background means are one
-    aggregate; the per-row output is an unpivot of column expressions.
+    Values are those of `preprocessing`, and the model's coefficients are converted to their
+    units. Preprocessed features that the model doesn't use, such as indicators, have SHAP
+    values of 0. The background means are one aggregate; the per-row output is an unpivot of
+    column expressions.
     """
-    feats, _, _, _, weights, _ = pipeline_parts(model)
-    fill, scaler = model.stages[0], model.stages[1]
-    values = scaler.expressions(fill.expressions())
+    feats, _, _, scales, weights, _ = pipeline_parts(model)
+    per_unit = {f: w / s for f, w, s in zip(feats, weights, scales, strict=True)}
+    units = {f: s for stage in preprocessing.stages if isinstance(stage, ScalerModel)
+             for f, s in zip(stage.getInputCols(), stage.getOrDefault("scales"), strict=True)}
+    values = {f: c.cast("double") for f, c in preprocessed_columns(preprocessing).items()}
     bg = background if background is not None else df
-    means = bg.agg(*[F.avg(values[f]).alias(f"m{i}") for i, f in enumerate(feats)]).collect()[0]
+    means = bg.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values.values())]).collect()[0]
     cells = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), values[f].alias("value"),
-                 (F.lit(float(w)) * (values[f] - F.lit(means[f"m{i}"] or 0.0))).alias("shap"))
-        for i, (f, w) in enumerate(zip(feats, weights))])).alias("_e")
+        F.struct(F.lit(f).alias("feature"), v.alias("value"),
+                 (F.lit(float(per_unit[f] * units[f])) * (v - F.lit(means[i] or 0.0))
+                  if f in per_unit and f in units else F.lit(0.0)).alias("shap"))
+        for i, (f, v) in enumerate(values.items())])).alias("_e")
     return df.select(*keys, cells).select(*keys, "_e.feature", "_e.value", "_e.shap")
 
 
 def linear_shap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tt = training_table_job(spark, data_dir)
-    return linear_shap(tt, fitted_lasso(spark, data_dir))
+    return linear_shap(tt, fitted_lasso(spark, data_dir), fitted_preprocessing(spark, data_dir))
 
 
 def shap_importance(shap: DataFrame, top: int = 15) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators import impute, series
+from panelkit.operators.relational import checked_broadcast
 from panelkit.sources.stages import cached_stage, stage_path
 from panelkit.sources.tables import read_table, table_path
 
@@ -302,11 +303,14 @@ def panel_knn_impute(lines: DataFrame, k: int = KNN_NEIGHBOURS) -> DataFrame:
 
     Works on the de-duplicated feed lines, before zero filling, so that a missing
     count is repaired from lines of the same state that look alike over all 13
-    metrics. One row per feed line.
+    metrics. A line that shares no metric with any other takes the state's mean.
+    One row per feed line.
     """
     filled = impute.banded_knn_impute(lines, "seq", "state", METRICS, KNN_TARGETS, k=k)
-    return filled.select("seq", "district", *[F.col(c).cast("double").alias(c)
-                                               for c in KNN_TARGETS])
+    means = lines.groupBy("state").agg(*[F.avg(c).alias(f"_mean_{c}") for c in KNN_TARGETS])
+    return filled.join(checked_broadcast(means), "state", "left").select(
+        "seq", "district", *[F.coalesce(F.col(c).cast("double"), f"_mean_{c}").alias(c)
+                             for c in KNN_TARGETS])
 
 
 def panel_knn_impute_job(spark: SparkSession, data_dir: str, refresh: bool = False
@@ -330,7 +334,7 @@ def _knn_sql() -> str:
         f"SELECT seq, state, '{t}' AS col FROM once WHERE {t} IS NULL" for t in KNN_TARGETS)
     value = " ".join(f"WHEN '{t}' THEN d.{t}" for t in KNN_TARGETS)
     pivot = ",\n       ".join(
-        f"coalesce(o.{t}, max(CASE WHEN f.col = '{t}' THEN f.fill END)) AS {t}"
+        f"coalesce(o.{t}, max(CASE WHEN f.col = '{t}' THEN f.fill END), max(m.{t})) AS {t}"
         for t in KNN_TARGETS)
     return f"""
 WITH once AS (
@@ -349,10 +353,12 @@ WITH once AS (
     FROM pairs WHERE v IS NOT NULL AND q > 0
 ), fills AS (
     SELECT r_seq, col, avg(v) AS fill FROM ranked WHERE rk <= {KNN_NEIGHBOURS} GROUP BY r_seq, col
+), means AS (
+    SELECT state, {", ".join(f"avg({t}) AS {t}" for t in KNN_TARGETS)} FROM once GROUP BY state
 )
 SELECT o.seq, o.district,
        {pivot}
-FROM once o LEFT JOIN fills f ON f.r_seq = o.seq
+FROM once o LEFT JOIN fills f ON f.r_seq = o.seq LEFT JOIN means m ON m.state = o.state
 GROUP BY o.seq, o.district, {", ".join(f"o.{t}" for t in KNN_TARGETS)}
 """
 

@@ -127,3 +127,24 @@ def test_stream_job_reads_parts_that_arrive_later(spark, sf001, tmp_path):
     assert snapshots.stream_snapshots_job(spark, str(tmp_path)).count() == halves[0].count()
     halves[1].write.mode("append").parquet(folder)
     assert snapshots.stream_snapshots_job(spark, str(tmp_path)).count() == snapshots_table.count()
+
+
+def test_page_rows_are_found_by_header_and_counted(spark):
+    """A made-up page whose columns stand in another order, with marks, gaps and a misspelt state."""
+    cells = [("1,200", "Chandrell#", "-", "x"), ("", "Alpha & Beta", "7#", "x"), ("n/a", "Gamma", "1")]
+    rows = "".join(f"<tr>{''.join(f'<td>{c}</td>' for c in row)}</tr>" for row in cells)
+    names = ["Total Confirmed cases", "Name of State / UT", "Death", "Other"]
+    html = (f"<table><thead><tr>{''.join(f'<th>{n}</th>' for n in names)}</tr></thead><tbody>{rows}"
+            + "<tr><td>end</td></tr>" * 3 + "</tbody></table>")
+    pages = spark.createDataFrame([(4, html, datetime.datetime(2021, 3, 4, 23, 30)), (5, None, None)],
+                                  "page_id long, html string, fetched_at timestamp")
+    day = datetime.date(2021, 3, 4)
+    assert sorted(map(tuple, bulletins.page_rows(pages).collect())) == [
+        (4, 0, day, "Chandrel", 1200, 0, 0), (4, 1, day, "Alpha & Beta", None, 0, 7), (4, 2, day, "Gamma", None, 0, 1)]
+
+
+def test_a_date_gets_one_file(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("date_add(date'2021-01-01', cast(id % 20 as int)) AS date", "id")
+    bulletins.write_by_date(rows, f"{tmp_path}/history")
+    files = list(tmp_path.glob("history/date=*/*.parquet"))
+    assert len(files) == 20 and bulletins.read_history(spark, f"{tmp_path}/history").count() == 4000

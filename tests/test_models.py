@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import evaluate, splits, svr
 from panelkit.operators.linear import fit_scaled_lasso, lasso_cd, pipeline_parts
 from panelkit.operators.stats import pairwise_correlations
-from panelkit.plans import features
+from panelkit.plans import features, models
 
 
 def _frame(spark, X, y=None):
@@ -334,3 +334,33 @@ def test_boosted_trees_grow_deep_and_explain_their_predictions(spark):
 def test_boosters_grow_all_trees_of_the_recorded_folds():
     from panelkit.plans import learners
     assert (learners.BOOST_PARAMS["maxIter"], learners.REG_BOOST_PARAMS["n_trees"]) == (900, 131)
+
+
+def test_histogram_of_equal_values(spark):
+    df = spark.createDataFrame([(3.0,), (3.0,), (None,)], "r double")
+    bins = evaluate.histogram(spark, df, "r", 50).orderBy("bin").collect()
+    assert [b["count"] for b in bins] == [0] * 25 + [2] + [0] * 24
+    assert (bins[0].lower, bins[-1].upper) == (2.5, 3.5) and abs(bins[25].lower - 3.0) < 1e-12
+
+
+def test_linear_shap_adds_up_to_the_prediction(spark, sf001):
+    """Values are the preprocessed ones; SHAP values sum to prediction minus mean prediction."""
+    shap = models.linear_shap_job(spark, sf001)
+    per_row = {(r.district, r.dates): r.s for r in shap.groupBy("district", "dates").agg(F.sum("shap").alias("s")).collect()}
+    scored = {(r.district, r.dates): r.prediction for r in models.batch_score_job(spark, sf001).collect()}
+    mean = sum(scored.values()) / len(scored)
+    assert all(abs(per_row[k] - (p - mean)) < 1e-6 * max(1, abs(mean)) for k, p in scored.items())
+    names = [r.feature_name for r in features.feature_lineage_job(spark, sf001).orderBy("position").collect()]
+    wide = {(r.district, r.dates): dict(zip(names, r.features)) for r in features.preprocess_features_job(spark, sf001).collect()}
+    rows = shap.where("feature like 'daily%' or feature like 'state%'").collect()
+    assert rows and all(abs(r.value - wide[r.district, r.dates][r.feature]) < 1e-9 for r in rows)
+
+
+def test_forecast_takes_the_row_that_training_leaves_out(spark, sf001):
+    from panelkit.plans.dimensions import merged_panel_job, training_table_job
+    got = {r.district: r for r in models.next_day_forecast_job(spark, sf001).collect()}
+    last = {r.district: r.d for r in merged_panel_job(spark, sf001).groupBy("district").agg(F.max("dates").alias("d")).collect()}
+    assert {k: r.dates for k, r in got.items()} == last
+    # The label of the last training row is the count that the forecast starts from.
+    labels = training_table_job(spark, sf001).groupBy("district").agg(F.max_by("target", "dates").alias("y")).collect()
+    assert labels and all(abs(got[r.district].cum_positive_cases - r.y) < 1e-6 for r in labels)

@@ -190,3 +190,14 @@ def test_ranged_year_inference_carries_rollovers_across_ranges(spark):
         got = [r["d"].year for r in
                series.infer_year(df, "k", "t", "d", lines_per_chunk=size).orderBy("k", "t").collect()]
         assert got == [2020, 2020, 2021, 2021, 2021, 2022, 2022, 2020, 2021], size
+
+
+def test_a_line_without_any_metric_takes_the_state_mean(spark):
+    """Made-up lines: the second has no metric at all, and the last state has no count to give."""
+    values = {c: 4.0 for c in panel.METRICS}
+    lines = [{"seq": 1, "state": "A", "district": "a", **values}, {"seq": 2, "state": "A", "district": "a"},
+             {"seq": 3, "state": "A", "district": "a", **values, "daily_tests": 8.0}, {"seq": 4, "state": "B", "district": "b"}]
+    schema = "seq long, state string, district string, " + ", ".join(f"{c} double" for c in panel.METRICS)
+    rows = [tuple(line.get(c) for c in ["seq", "state", "district", *panel.METRICS]) for line in lines]
+    got = {r.seq: r.daily_tests for r in panel.panel_knn_impute(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: 4.0, 2: 6.0, 3: 8.0, 4: None}

@@ -11,12 +11,14 @@ Objective: sum of squared errors / (2n) + alpha * sum |w|, intercept free.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.quantiles import complement_quantiles
 from panelkit.operators.stages import (LinearModel, MedianImputer, MedianImputerModel,
                                        ScalerModel, composed_prediction)
 from panelkit.operators.stats import GramStats, gram_by_group, qcol
@@ -338,48 +340,32 @@ def fold_complement_fits(df: DataFrame, features: Sequence[str], label: str, fol
                          ) -> dict[int, PipelineModel]:
     """For each fold f, the scaled Lasso fitted on the rows of all other folds.
 
-    Each row is replicated once per training set it belongs to, so all k
-    medians come from one aggregate and all k Gram matrices from a second one.
+    Each row is summed once, under its own fold; the sums of a training set are the total less its
+    fold's. The training sets fill gaps with different medians, so gaps are summed as indicators of
+    their own, which turn into any fill afterwards.
     """
-    features = list(features)
-    folds = [int(f) for f in folds]
-    member = F.explode(F.filter(F.array(*[F.lit(f) for f in folds]),
-                                lambda s: s != F.col(fold_col))).alias("_set")
-    sets = df.select(member, qcol(label).alias("_y"),
-                     *[qcol(c).alias(f"_x{i}") for i, c in enumerate(features)])
-    from panelkit.operators.quantiles import exact_quantiles
-    med = exact_quantiles(sets, [F.col(f"_x{i}") for i in range(len(features))], [0.5],
-                          group=F.col("_set"))
-    fills = {s: [(med.get((s, i)) or [None])[0] for i in range(len(features))] for s in folds}
-
-    centres = {s: [v if v is not None else 0.0 for v in fills[s]] for s in fills}
-    fill_expr = []
-    for i in range(len(features)):
-        x = F.col(f"_x{i}").cast("double")
-        expr = None
-        for s in folds:
-            v = fills.get(s, [None] * len(features))[i]
-            val = F.lit(v) if v is not None else F.lit(None).cast("double")
-            expr = F.when(F.col("_set") == s, val) if expr is None else expr.when(
-                F.col("_set") == s, val)
-        fill_expr.append(F.coalesce(x, expr))
-    # Centre every set about its own medians: a per-set pilot shift.
-    centre_expr = []
-    for i in range(len(features)):
-        expr = None
-        for s in folds:
-            v = centres.get(s, [0.0] * len(features))[i]
-            expr = F.when(F.col("_set") == s, F.lit(v)) if expr is None else expr.when(
-                F.col("_set") == s, F.lit(v))
-        centre_expr.append(fill_expr[i] - expr)
-    stats = gram_by_group(sets, centre_expr, F.col("_y"), [0.0] * len(features), 0.0,
-                          group=F.col("_set"))
+    features, p = list(features), len(features)
+    medians = complement_quantiles(df, [qcol(f) for f in features], [0.5], F.col(fold_col))
+    fills = {int(s): [m[0] if m else None for m in medians[int(s)]] for s in folds}
+    pilot = [next((f[i] for f in fills.values() if f[i] is not None), 0.0) for i in range(p)]
+    values = [qcol(f).cast("double") for f in features]
+    gap = [v.isNull() | F.isnan(v) for v in values]
+    gaps = df.agg(*[F.coalesce(F.max(g), F.lit(False)).alias(f"g{i}") for i, g in enumerate(gap)]).first()
+    holed = [i for i in range(p) if gaps[i]]
+    columns = [F.when(g, 0.0).otherwise(v - F.lit(c)) for v, g, c in zip(values, gap, pilot, strict=True)]
+    columns += [gap[i].cast("double") for i in holed]
+    per_fold = gram_by_group(df, columns, qcol(label), [0.0] * len(columns), 0.0, group=F.col(fold_col))
+    total = reduce(GramStats.__add__, per_fold.values())
     models = {}
-    for s in folds:
-        st = stats[s]
-        st.c = np.asarray(centres[s], dtype=float)
-        w, b, centers, scales = solve_standardized(st, alpha, tol)
-        models[s] = lasso_pipeline(features, fills[s], centers, scales, w, b)
+    for s, fill in fills.items():
+        rest = total - per_fold[s] if s in per_fold else total
+        turn = np.eye(p, len(columns))
+        for k, i in enumerate(holed):
+            turn[i, p + k] = (pilot[i] if fill[i] is None else fill[i]) - pilot[i]
+        stats = GramStats(rest.n, turn @ rest.sx, rest.sy, turn @ rest.sxx @ turn.T, turn @ rest.sxy, rest.syy,
+                          np.array(pilot, dtype=float), rest.cy)
+        w, b, centers, scales = solve_standardized(stats, alpha, tol)
+        models[s] = lasso_pipeline(features, fill, centers, scales, w, b)
     return models
 
 

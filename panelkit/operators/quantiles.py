@@ -111,6 +111,52 @@ def exact_quantiles(df: DataFrame, cols: Sequence[Column], probs: Sequence[float
     return out
 
 
+def complement_quantiles(df: DataFrame, cols: Sequence[Column], probs: Sequence[float], fold: Column
+                         ) -> dict[int, list[list[float] | None]]:
+    """{fold: quantiles of each column over the rows of all other folds}; None for a column without values.
+
+    Every row is counted once, under its own fold. As counts can be taken apart, those of all rows less
+    those of a fold tell where the quantiles of the others lie, so no row is copied into training sets.
+    """
+    spark = df.sparkSession
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), c.cast("double").alias("v")) for i, c in enumerate(cols)]))
+    long = df.select(fold.cast("int").alias("g"), cells.alias("e")).select("g", "e.c", "e.v") \
+        .where(F.col("v").isNotNull() & ~F.isnan("v"))
+    stats = long.groupBy("g", "c").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    folds = sorted(r[0] for r in df.select(fold.cast("int")).distinct().collect() if r[0] is not None)
+    size = {(s, i): sum(r.n for r in stats if r.c == i and r.g != s) for s in folds for i in range(len(cols))}
+    span = {i: (min(r.lo for r in stats if r.c == i), max(r.hi for r in stats if r.c == i)) for i in {r.c for r in stats}}
+    # For each wanted rank: the range of values that holds it, and how many values of the other folds lie below.
+    ranks = {(s, i, k): (*span[i], 0) for (s, i), n in size.items() if n
+             for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    while open_ := {(i, lo, hi) for (_, i, _), (lo, hi, _) in ranks.items() if lo < hi}:
+        number = {interval: k for k, interval in enumerate(sorted(open_))}
+        table = spark.createDataFrame([(k, *interval) for interval, k in number.items()], "k int, c int, lo double, hi double")
+        share = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.least(F.floor(share * BUCKETS).cast("int"), F.lit(BUCKETS - 1))
+        # The largest value has a bucket of its own, so every round narrows the range.
+        bucket = F.when(F.col("v") == F.col("hi"), F.lit(BUCKETS)).otherwise(bucket)
+        counts: dict = {}
+        for k, b, g, n, lo, hi in long.join(F.broadcast(table), "c").where("v between lo and hi") \
+                .groupBy("k", bucket.alias("b"), "g").agg(F.count("*"), F.min("v"), F.max("v")).collect():
+            counts.setdefault(k, {}).setdefault(b, []).append((g, n, lo, hi))
+        for (s, i, rank), (lo, hi, below) in ranks.items():
+            if lo < hi:
+                for _, found in sorted(counts[number[i, lo, hi]].items()):
+                    n = sum(n for g, n, _, _ in found if g != s)
+                    if below + n > rank:
+                        ranks[s, i, rank] = (min(x[2] for x in found), max(x[3] for x in found), below)
+                        break
+                    below += n
+
+    def quantile(s: int, i: int, p: float) -> float:
+        at = p * (size[s, i] - 1)
+        low, high = ranks[s, i, math.floor(at)][0], ranks[s, i, math.ceil(at)][0]
+        return low + (at - math.floor(at)) * (high - low)
+
+    return {s: [[quantile(s, i, p) for p in probs] if size[s, i] else None for i in range(len(cols))] for s in folds}
+
+
 def column_quantiles(df: DataFrame, cols: Sequence[Column], probs: Sequence[float]
                      ) -> list[list[float] | None]:
     """Per column, its quantiles (None when the column has no values)."""

@@ -180,6 +180,11 @@ class GramStats:
     c: np.ndarray
     cy: float
 
+    def __add__(self, other: "GramStats") -> "GramStats":
+        return GramStats(self.n + other.n, self.sx + other.sx, self.sy + other.sy,
+                         self.sxx + other.sxx, self.sxy + other.sxy, self.syy + other.syy,
+                         self.c, self.cy)
+
     def __sub__(self, other: "GramStats") -> "GramStats":
         return GramStats(self.n - other.n, self.sx - other.sx, self.sy - other.sy,
                          self.sxx - other.sxx, self.sxy - other.sxy, self.syy - other.syy,

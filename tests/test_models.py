@@ -364,3 +364,25 @@ def test_forecast_takes_the_row_that_training_leaves_out(spark, sf001):
     # The label of the last training row is the count that the forecast starts from.
     labels = training_table_job(spark, sf001).groupBy("district").agg(F.max_by("target", "dates").alias("y")).collect()
     assert labels and all(abs(got[r.district].cum_positive_cases - r.y) < 1e-6 for r in labels)
+
+
+def test_fold_fits_equal_separate_fits(spark):
+    """Made-up rows with gaps, ties, a column with gaps in one fold only, and one without values."""
+    from panelkit.operators.linear import fold_complement_fits
+    from panelkit.operators.quantiles import complement_quantiles
+    draw = np.random.default_rng(3)
+    rows = []
+    for k in range(400):
+        a, b, c = draw.normal(), float(draw.integers(0, 3)), 10**6 * draw.random()
+        rows.append((k % 4 + 1, a if k % 7 else None, b, c if k % 4 or k % 3 else None, None, 3 * a - b + c / 10**6 + draw.normal() / 9))
+    df = spark.createDataFrame(rows, "fold int, a double, b double, c double, d double, y double")
+    names = ["a", "b", "c", "d"]
+    found = complement_quantiles(df, [F.col(n) for n in names], [0.25, 0.5, 1.0], F.col("fold"))
+    fits = fold_complement_fits(df, names, "y", "fold", [1, 2, 3, 4], 0.01)
+    for fold in (1, 2, 3, 4):
+        rest = df.where(F.col("fold") != fold)
+        for i, name in enumerate(names):
+            held = [r[0] for r in rest.select(name).collect() if r[0] is not None]
+            assert found[fold][i] == (pytest.approx(list(np.quantile(held, [0.25, 0.5, 1.0]))) if held else None)
+        for got, want in zip(pipeline_parts(fits[fold])[4:], pipeline_parts(fit_scaled_lasso(rest, names, "y", 0.01))[4:]):
+            assert got == pytest.approx(want, rel=1e-8, abs=1e-10)

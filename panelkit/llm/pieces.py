@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 SPACE = "▁"
 #: Words remembered by each Python worker, the longest word that is remembered, and token pairs. Together
-#: they take some 200 MB at most.
-REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 500_000, 40, 1 << 17
+#: they take some 100 MB at most.
+REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 200_000, 40, 1 << 17
 
 
 class PieceEncoder:

@@ -31,6 +31,8 @@ SHARE, SAMPLE_LEAST = 0.125, 2
 MOST_BITS = 1 << 28
 #: Hashes that a task gathers before it counts them.
 GATHERED = 1 << 22
+#: Bytes of text for each range of hashes, whose counts a task adds up at once.
+PART_BYTES = 8_000_000
 #: Blocks of about a megabyte of text whose phrases are added up before they are spelt.
 SPELT_BLOCKS = 24
 
@@ -85,32 +87,56 @@ def _bits(hashes: DataFrame, most_bits: int) -> np.ndarray:
     return table
 
 
-def _count(texts: DataFrame, most: int, wanted: Wanted) -> DataFrame:
-    """(h, size, n): occurrences of the wanted phrases of up to `most` words."""
+def _count(texts: DataFrame, most: int, wanted: Wanted, least: int, parts: int) -> DataFrame:
+    """(h, size, n): occurrences of the wanted phrases of up to `most` words that have at least `least`.
+
+    Tasks send their counts in packets, one for each size and range of hashes, since most phrases are
+    rare and a row for each would cost far more than finding them. `parts` is the number of ranges.
+    """
+    starts = np.array([k * (1 << 64) // parts for k in range(parts)], np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[list[np.ndarray]] = [[] for _ in range(most)]
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for size, parts in enumerate(gathered, 1):
-                found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-                parts.clear()
-                for a in range(0, len(found), 100_000):
-                    h = found[a:a + 100_000].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(np.full(len(h), size, np.int32)),
-                                                      pa.array(n[a:a + 100_000])], names=["h", "size", "n"])
+        def packets() -> Iterator[pa.RecordBatch]:
+            for size, some in enumerate(gathered, 1):
+                found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *some]), return_counts=True)
+                some.clear()
+                cuts = [*np.searchsorted(found, starts).tolist(), len(found)]
+                held = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _, _ in held], pa.int32()), pa.array([size] * len(held), pa.int32()),
+                     pa.array([found[a:b].tobytes() for _, a, b in held], pa.binary()),
+                     pa.array([n[a:b].astype(np.uint32).tobytes() for _, a, b in held], pa.binary())],
+                    names=["part", "size", "hashes", "counts"])
 
         held = 0
         for batch in batches:
             for *_, hashes, whole in _phrases(batch, most):
-                for parts, h, keep in zip(gathered, hashes, wanted(hashes, whole), strict=True):
-                    parts.append(h[keep])
-                    held += len(parts[-1])
+                for some, h, keep in zip(gathered, hashes, wanted(hashes, whole), strict=True):
+                    some.append(h[keep])
+                    held += len(some[-1])
                 if held > GATHERED:
-                    yield from counted()
+                    yield from packets()
                     held = 0
-        yield from counted()
-
-    return texts.mapInArrow(run, "h long, size int, n long").groupBy("h", "size").agg(F.sum("n").alias("n"))
+        yield from packets()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in words_of.sorted_groups(batches, ["part", "size"]):
+            h, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+                    for name, kind in (("hashes", np.uint64), ("counts", np.uint32)))
+            order = np.argsort(h, kind="stable")
+            h = h[order]
+            first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+            total = np.add.reduceat(n[order].astype(np.int64), first)
+            often = total >= least
+            h, total = h[first[often]].view(np.int64), total[often]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(h), pa.array(np.full(len(h), table["size"][0].as_py(), np.int32)), pa.array(total)],
+                names=["h", "size", "n"])
+
+    sent = texts.mapInArrow(run, "part int, size int, hashes binary, counts binary")
+    return sent.repartition("part").sortWithinPartitions("part", "size").mapInArrow(add, "h long, size int, n long")
 
 
 def _grown(tables: list[np.ndarray]) -> Wanted:
@@ -182,12 +208,13 @@ def frequent_phrases(docs: DataFrame, text_column: str = "text", language_column
     language = F.coalesce(F.col(language_column), F.lit("und"))
     texts = docs.select(F.col(text_column).alias("text"), F.xxhash64(language).alias("code"), language.alias("language"))
     coded = texts.select("text", "code")
-    proposed = _count(coded.sample(share, seed=1), most_words - 1, lambda hashes, whole: whole)
-    tables = [_bits(scratch.save(proposed.filter(F.col("n") >= sample_least).select("h"), "proposed"), most_bits)]
+    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+    proposed = _count(coded.sample(share, seed=1), most_words - 1, lambda hashes, whole: whole, sample_least, parts)
+    tables = [_bits(scratch.save(proposed.select("h"), "proposed"), most_bits)]
     frequent = None
     while True:
         name = f"counted-{len(tables)}"
-        counted = scratch.save(_count(coded, most_words, _grown(tables)).filter(F.col("n") >= least), name)
+        counted = scratch.save(_count(coded, most_words, _grown(tables), least, parts), name)
         frequent = counted if frequent is None else frequent.unionAll(counted)
         growing = scratch.save(_unproposed(counted.filter(F.col("size") < most_words), tables), f"border-{len(tables)}")
         if growing.isEmpty():

@@ -33,6 +33,8 @@ MOST_BITS = 1 << 28
 GATHERED = 1 << 22
 #: Bytes of text for each range of hashes, whose counts a task adds up at once.
 PART_BYTES = 8_000_000
+#: Parts of a language whose phrases are ranked on their own before the best of all are.
+LANGUAGE_PARTS = 64
 #: Blocks of about a megabyte of text whose phrases are added up before they are spelt.
 SPELT_BLOCKS = 24
 
@@ -261,8 +263,11 @@ def score_phrases(frequent: DataFrame, top: int = TOP, absorbed_percent: int = A
     longer = phrases.select("language", inside, "n").groupBy("language", "phrase").agg(F.max("n").alias("longest"))
     absorbed = F.expr(f"100 * cast(longest as decimal(20, 0)) >= {absorbed_percent} * cast(a as decimal(20, 0))")
     kept = scored.join(longer, ["language", "phrase"], "left").filter(~F.coalesce(absorbed, F.lit(False)))
-    order = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    # A large language is ranked in parts first, so that its last task gets a bounded number of phrases.
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(LANGUAGE_PARTS)))
+    for group in (["language", "part"], ["language"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
     words = frequent.filter("size = 0").select("language", "n")
     return best.join(F.broadcast(words) if words.count() <= 100_000 else words, "language").select(
         "language", "rank", "phrase", "size", "a", "cut.l", "cut.r", "n", "cut.score")

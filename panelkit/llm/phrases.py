@@ -30,13 +30,14 @@ SHARE, SAMPLE_LEAST = 0.125, 2
 #: more phrases are counted in vain.
 MOST_BITS = 1 << 28
 #: Hashes that a task gathers before it counts them.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 #: Bytes of text for each range of hashes, whose counts a task adds up at once.
 PART_BYTES = 8_000_000
 #: Parts of a language whose phrases are ranked on their own before the best of all are.
 LANGUAGE_PARTS = 64
-#: Blocks of about a megabyte of text whose phrases are added up before they are spelt.
-SPELT_BLOCKS = 24
+#: Blocks of about a megabyte of text whose phrases are added up before they are spelt, and phrases
+#: found in them that end this earlier: the more texts there are, the more of their phrases are frequent.
+SPELT_BLOCKS, SPELT_PHRASES = 12, 1 << 19
 
 #: Bytes that end a piece of text (.,;:!? and line ends), and all bytes between words.
 ENDS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
@@ -138,7 +139,9 @@ def _count(texts: DataFrame, most: int, wanted: Wanted, least: int, parts: int)
                 names=["h", "size", "n"])
 
     sent = texts.mapInArrow(run, "part int, size int, hashes binary, counts binary")
-    return sent.repartition("part").sortWithinPartitions("part", "size").mapInArrow(add, "h long, size int, n long")
+    # A task gets one range, however large the input is.
+    return sent.repartitionById(parts, "part").sortWithinPartitions("part", "size").mapInArrow(
+        add, "h long, size int, n long")
 
 
 def _grown(tables: list[np.ndarray]) -> Wanted:
@@ -174,7 +177,7 @@ def _spell(texts: DataFrame, most: int, table: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, found, codes = [], [], batch.column(1).to_numpy()
+            blocks, found, codes, held = [], [], batch.column(1).to_numpy(), 0
             for data, starts, ends, row, hashes, whole in _phrases(batch, most):
                 for size, (h, fits) in enumerate(zip(hashes, whole, strict=True), 1):
                     places = np.flatnonzero(fits & _held(table, h))
@@ -185,10 +188,11 @@ def _spell(texts: DataFrame, most: int, table: np.ndarray) -> DataFrame:
                 h, first, n = np.unique(codes[row], return_index=True, return_counts=True)
                 none = np.zeros(len(h), np.int64)
                 found.append(np.stack([h, none, none, none, row[first], n]))
-                blocks.append((data.tobytes(), starts, ends))
-                if len(blocks) == SPELT_BLOCKS:
+                blocks.append((data.tobytes(), starts.astype(np.int32), ends.astype(np.int32)))
+                held += sum(some.shape[1] for some in found[-most - 1:])
+                if len(blocks) == SPELT_BLOCKS or held > SPELT_PHRASES:
                     yield counted(batch.column(2), blocks, found)
-                    blocks, found = [], []
+                    blocks, found, held = [], [], 0
             if found:
                 yield counted(batch.column(2), blocks, found)
 

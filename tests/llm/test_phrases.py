@@ -59,3 +59,11 @@ def test_phrases_equal_a_plain_count(spark, rows, share, bits):
 def test_no_documents(spark):
     found = phrases.frequent_phrases(make_docs(spark, ["a b"]).limit(0))
     assert phrases.score_phrases(found).count() == 0
+
+
+def test_each_task_adds_up_one_range_of_hashes(spark):
+    """Otherwise the counts that a task holds grow with the texts."""
+    texts = spark.createDataFrame([("a b a b c", 1), ("b c", 1)], "text string, code long")
+    counted = phrases._count(texts, 2, lambda hashes, whole: whole, 2, 37)
+    assert counted.rdd.getNumPartitions() == 37
+    assert sorted((r.size, r.n) for r in counted.collect()) == [(1, 2), (1, 2), (1, 3), (2, 2), (2, 2)]

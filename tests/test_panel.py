@@ -168,6 +168,26 @@ def test_tiled_and_banded_knn_match_brute_force(spark):
             assert res[rid] == pytest.approx(vals, nan_ok=True), (label, rid)
 
 
+def test_banded_knn_sends_donors_only_where_receivers_look(spark, monkeypatch):
+    # Made-up rows on a line; every tenth lacks y.
+    df = spark.range(2000).selectExpr("id", "'a' AS blk", "CAST(id AS DOUBLE) AS x", "IF(id % 10 = 0, NULL, id * 0.001D) AS y")
+    sent, search = spark.sparkContext.accumulator(0), impute._tile_neighbours
+
+    def counting(*args, **options):
+        run = search(*args, **options)
+
+        def counted(receivers, donors):
+            sent.add(len(donors))
+            return run(receivers, donors)
+        return counted
+
+    monkeypatch.setattr(impute, "_tile_neighbours", counting)
+    filled = impute.banded_knn_impute(df, "id", "blk", ["x", "y"], ["y"], k=2, donors_per_chunk=100, receivers_per_tile=40)
+    assert filled.where("y IS NULL").count() == 0
+    # Each of the 1,800 donors is sent once for the bounds and once for the search.
+    assert 0 < sent.value <= 2 * 1800
+
+
 @pytest.mark.parametrize("lines_per_chunk", [1, 7, 64])
 def test_ranged_scan_equals_whole_series_scan(spark, sf01, odd, lines_per_chunk):
     from panelkit.sources.tables import read_table

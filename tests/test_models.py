@@ -386,3 +386,26 @@ def test_fold_fits_equal_separate_fits(spark):
             assert found[fold][i] == (pytest.approx(list(np.quantile(held, [0.25, 0.5, 1.0]))) if held else None)
         for got, want in zip(pipeline_parts(fits[fold])[4:], pipeline_parts(fit_scaled_lasso(rest, names, "y", 0.01))[4:]):
             assert got == pytest.approx(want, rel=1e-8, abs=1e-10)
+
+
+def test_group_folds_of_stored_rows(spark, tmp_path):
+    from panelkit.operators import splits
+    rows = [(f"d{k % 381:03d}", k) for k in range(2000)]
+    spark.createDataFrame(rows, "district string, day long").write.parquet(str(tmp_path / "rows"))
+    folds = splits.group_kfold_assign(spark, spark.read.parquet(str(tmp_path / "rows")), "district", 5)
+    sizes = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and sum(sizes) == 2000 and max(sizes) - min(sizes) <= 6
+
+
+def test_svr_evaluates_its_rows_once_for_all_passes(spark):
+    draw, seen = np.random.default_rng(5), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = [(float(a), float(3 * a + b / 9)) for a, b in draw.normal(size=(300, 2))]
+    df = spark.createDataFrame(rows, "a double, y double")
+    _, _, info = svr.fit_svr(df.select(F.array("a").alias("x"), counted("y").alias("y")), 1.0, 0.1)
+    assert info["passes"] > 5 and seen.value <= 3 * len(rows)

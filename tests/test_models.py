@@ -409,3 +409,19 @@ def test_svr_evaluates_its_rows_once_for_all_passes(spark):
     df = spark.createDataFrame(rows, "a double, y double")
     _, _, info = svr.fit_svr(df.select(F.array("a").alias("x"), counted("y").alias("y")), 1.0, 0.1)
     assert info["passes"] > 5 and seen.value <= 3 * len(rows)
+
+
+def test_quantiles_of_many_magnitudes_take_few_passes(spark):
+    from panelkit.operators.quantiles import complement_quantiles
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    values = [10.0**k for k in range(-60, 61)]
+    df = spark.createDataFrame([(k % 2, v) for k, v in enumerate(values)], "fold int, v double")
+    found = complement_quantiles(df, [counted("v")], [0.5], F.col("fold"))
+    assert found == {0: [[np.median(values[1::2])]], 1: [[np.median(values[::2])]]}
+    assert seen.value <= 15 * len(values)

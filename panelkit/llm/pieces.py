@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts, for models of the merge (BPE) type.
 
 The encoder finds the one token sequence in which every two neighbours are compatible, which is
-what merging pairs by rank would give. An Aho-Corasick automaton lists the pieces that start at
-each character. From left to right the longest piece is taken whose pair with the token before it
+what merging pairs by rank would give. An Aho-Corasick automaton finds the longest piece that starts
+at a character, from which the shorter ones follow. From left to right the longest piece is taken whose pair with the token before it
 survives merging again; where none fits, the encoder steps back and marks the position as failed
 in a bitfield, so no position is tried in vain twice and the work stays linear in the text.
 """
@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 SPACE = "▁"
 #: Words remembered by each Python worker, the longest word that is remembered, and token pairs. Together
-#: they take some 100 MB at most.
-REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 200_000, 40, 1 << 17
+#: they take some 150 MB at most.
+REMEMBERED, REMEMBERED_CHARS, REMEMBERED_PAIRS = 300_000, 40, 1 << 17
 
 
 class PieceEncoder:
@@ -50,12 +50,17 @@ class PieceEncoder:
             if len(piece) > 1:  # single characters always match
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        #: For each piece the longest other piece that it starts with; single characters always match.
+        self.shorter = {piece: next(piece[:k] for k in range(len(piece) - 1, 0, -1) if k == 1 or piece[:k] in self.rank)
+                        for piece in self.rank if len(piece) > 1}
         # A piece with a space inside could join two words; then a text is one unit.
-        self.units = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+").findall
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
-            self.units = lambda text: [text] if text else []
+        self.whole = any(SPACE in piece.lstrip(SPACE) for piece in self.rank)
+        # Splits at the first space of each run, so that the others stay with the word after them.
+        self.runs = re.compile(f"(?<!{SPACE}){SPACE}").split
         self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
+        self.decimal = {piece: str(i) for piece, i in self.ids.items()}
         self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until none can be merged."""
@@ -77,35 +82,32 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text that has its spaces escaped."""
-        size = len(text)
-        if not size:
-            return []
-        longest: list[list[str]] = [[c] for c in text]
-        for end, piece in self.automaton.iter(text):
-            longest[end - len(piece) + 1].append(piece)
+        size, fits, shorter = len(text), self.fits, self.shorter
         tokens: list[str] = []
-        choice = [-1] * size
-        failed = bytearray(size // 8 + 1)
-        at, before, fits = 0, "", self.fits
-        choice[0] = len(longest[0]) - 1
+        failed = bytearray()
+        at, before = 0, ""
+        matches, start, match = self.automaton.iter_long(text), -1, ""
         while at < size:
-            k, here = choice[at], longest[at]
-            while k >= 0:
-                end = at + len(here[k])
-                if not failed[end >> 3] >> (end & 7) & 1 and fits(before, here[k]):
-                    break
-                k -= 1
-            if k >= 0:
-                choice[at] = k
-                before = here[k]
-                tokens.append(before)
-                at = end
-                if at < size:
-                    choice[at] = len(longest[at]) - 1
+            if start < at:
+                end, match = next(matches, (size, ""))
+                start = end + 1 - len(match)
+            longest = piece = match if start == at else text[at]
+            while piece and not (fits(before, piece) and not (
+                    failed and failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1)):
+                piece = shorter.get(piece, "")
+            if piece:
+                tokens.append(piece)
+                at += len(piece)
+                before = piece
+                if piece is longest:
+                    continue
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(tokens.pop())
                 before = tokens[-1] if tokens else ""
+            # Matches follow on the longest piece, so any other place needs a new search.
+            matches, start = self.automaton.iter_long(text, at), -1
         return tokens
 
     def to_ids(self, tokens: Iterable[str]) -> tuple[int, ...]:
@@ -121,22 +123,33 @@ class PieceEncoder:
         return tuple(out)
 
     def unit(self, word: str) -> str:
-        """Ids of a word in decimal, joined by commas; short words are remembered."""
-        found = self.known.get(word)
-        if found is None:
-            found = ",".join(map(str, self.to_ids(self.split(word))))
-            if len(word) <= REMEMBERED_CHARS:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[word] = found
+        """Ids of a space and a word in decimal, joined by commas; short words are remembered."""
+        found = self.known.get(word) or self.older.get(word) or self.written(SPACE + word)
+        if len(word) < REMEMBERED_CHARS:
+            if len(self.known) >= REMEMBERED // 2:
+                # Words in use move on to the new table before the older one is dropped.
+                self.older, self.known = self.known, {}
+            self.known[word] = found
         return found
 
+    def written(self, text: str) -> str:
+        """Ids of a text that has its spaces escaped, in decimal and joined by commas."""
+        tokens = self.split(text)
+        found = list(map(self.decimal.get, tokens))
+        return ",".join(map(str, self.to_ids(tokens)) if None in found else found)
+
     def encode(self, text: str) -> tuple[list[int], str]:
         """All ids of a text, and the same in decimal joined by commas."""
-        words = self.units(self.library.normalize(text))
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [f or self.unit(word) for f, word in zip(found, words, strict=True)]
+        text = self.library.normalize(text)
+        if self.whole:
+            found = [self.written(text)] if text else []
+        else:
+            start, *words = text.split(SPACE) if SPACE * 2 not in text else self.runs(text)
+            found = list(map(self.known.get, words))
+            if None in found:
+                found = [f or self.unit(word) for f, word in zip(found, words, strict=True)]
+            if start:
+                found.insert(0, self.written(start))
         written = ",".join(found)
         return np.fromstring(written, np.int32, sep=",").tolist() if written else [], written
 

@@ -23,6 +23,15 @@ def test_pieces_equal_the_library(spark, odd_texts):
     assert {r.doc_id: r.ids for r in got} == {k: library.encode(text or "") for k, text in enumerate(texts)}
 
 
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 100)
+    encoder, split = pieces.PieceEncoder(pieces.read_model()), []
+    monkeypatch.setattr(encoder, "split", lambda text, whole=encoder.split: split.append(text) or whole(text))
+    for k in range(1000):
+        encoder.encode(f"often rare{k}")
+    assert split.count("▁often") == 1
+
+
 def test_personal_data_and_masks(spark, odd_texts):
     """All identifiers are made up for this test."""
     cases = {

@@ -356,6 +356,12 @@ def test_linear_shap_adds_up_to_the_prediction(spark, sf001):
     assert rows and all(abs(r.value - wide[r.district, r.dates][r.feature]) < 1e-9 for r in rows)
 
 
+def test_linear_shap_computes_each_value_once(spark, sf001):
+    """A row's cells come from an array of its values; cells built as structs take more than twice the time."""
+    plan = models.linear_shap_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(" in plan and "struct(" not in plan
+
+
 def test_forecast_takes_the_row_that_training_leaves_out(spark, sf001):
     from panelkit.plans.dimensions import merged_panel_job, training_table_job
     got = {r.district: r for r in models.next_day_forecast_job(spark, sf001).collect()}

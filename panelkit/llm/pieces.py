@@ -2,9 +2,10 @@
 
 The encoder finds the one token sequence in which every two neighbours are compatible, which is
 what merging pairs by rank would give. An Aho-Corasick automaton finds the longest piece that starts
-at a character, from which the shorter ones follow. From left to right the longest piece is taken whose pair with the token before it
-survives merging again; where none fits, the encoder steps back and marks the position as failed
-in a bitfield, so no position is tried in vain twice and the work stays linear in the text.
+at a character, from which the shorter ones follow. From left to right the longest piece is taken
+whose pair with the token before it survives merging again; where none fits, the encoder steps back
+and marks the position as failed in a bitfield, so no position is tried in vain twice and the work
+stays linear in the text.
 """
 
 from __future__ import annotations
